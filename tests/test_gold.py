@@ -1,0 +1,20 @@
+import pytest
+
+from tests.oracle import assert_same
+from triphase import jobs
+from triphase.operators.cleaning import CLEAN_READINGS_SQL
+from triphase.plans import gold
+
+
+def with_clean(sql):
+    return f"WITH {CLEAN_READINGS_SQL} {sql}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("hourly_energy", gold.HOURLY_ENERGY_SQL),
+    ("daily_device_summary", gold.DAILY_DEVICE_SUMMARY_SQL),
+    ("fleet_daily_rollup", gold.FLEET_DAILY_ROLLUP_SQL),
+])
+def test_gold_matches_reference_sql(spark, tables, scale, name, sql):
+    assert_same(getattr(jobs, name)(spark, tables[scale]), tables[scale], with_clean(sql))
