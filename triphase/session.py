@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,16 @@ def shared_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``). Jobs that write files put them in a
     fresh sub-folder of it, so every executor can reach them.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "jobs that write files use it as their working root")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs that write files use it as their working root")
+        # A single-machine session: its own folder is shared by all its tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="triphase-"))
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
