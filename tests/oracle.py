@@ -3,76 +3,66 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["meter_readings", "meter_lines", "meter_devices", "device_configs", "heartbeats", "send_log"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return dt.datetime.combine(v, dt.time())
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
+    return [tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def norm(v):
+    """Plain Python values: UTC-naive datetimes, floats for decimals."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, dict)) and pd.isna(v)
-                                        and not (isinstance(v, float) and math.isnan(v))) else v)
-                         for v in rec))
-    return out
+def spark_rows(df) -> list[tuple]:
+    return [tuple(norm(v) for v in r) for r in df.collect()]
 
 
 def close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
-        if a == "NaN" or b == "NaN":
-            return a == b
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+        fa, fb = float(a), float(b)
+        if math.isnan(fa) or math.isnan(fb):
+            return math.isnan(fa) and math.isnan(fb)
+        return math.isclose(fa, fb, rel_tol=rel, abs_tol=abs_)
     return a == b
 
 
-def spark_rows(df) -> list[tuple]:
-    pdf = df.toPandas()
-    return rows(pdf)
+def _sort_key(r):
+    return tuple((x is None, str(x)) for x in r)
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, ordered: bool = False):
     """Spark rows equal DuckDB rows, floats to 1e-9 relative, as multisets unless ``ordered``."""
     got = spark_rows(spark_df)
-    exp = rows(duck(tables_dir, sql))
+    exp = duck_rows(tables_dir, sql)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     if not ordered:
-        key = lambda r: tuple((x is None, str(x)) for x in r)
-        got, exp = sorted(got, key=key), sorted(exp, key=key)
+        got, exp = sorted(got, key=_sort_key), sorted(exp, key=_sort_key)
     for g, e in zip(got, exp):
         assert len(g) == len(e)
         assert all(close(x, y) for x, y in zip(g, e)), f"{g} != {e}"

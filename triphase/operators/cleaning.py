@@ -95,20 +95,44 @@ def derive_load_columns(clean: DataFrame, as_of) -> DataFrame:
     })
 
 
-# Reference SQL (DuckDB) for the clean readings, as common table expressions
-# over a view ``meter_readings``; used by tests to check the Spark plans.
-CLEAN_READINGS_SQL = r"""
-valid_readings AS (
-  SELECT * EXCLUDE (measured_at), measured_at AS measured_at_text,
-         try_cast(CASE WHEN regexp_matches(measured_at, '(Z|[+-]\d{2}:\d{2})$') THEN measured_at
-                       ELSE measured_at || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS measured_at
+# Reference SQL (DuckDB) for raw, valid and clean readings, as common table
+# expressions over a view ``meter_readings``; tests check the Spark plans
+# against queries built on them with ``with_clean``.
+READINGS_SQL = r"""
+raw_readings AS (
+  SELECT * EXCLUDE (measured_at, delivered_at), measured_at AS measured_at_text,
+         delivered_at AT TIME ZONE 'UTC' AS delivered_at,
+         CASE WHEN regexp_full_match(measured_at,
+                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+              THEN try_cast(CASE WHEN regexp_matches(measured_at, '(Z|[+-]\d{2}:\d{2})$') THEN measured_at
+                                 ELSE measured_at || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+         END AS measured_at
   FROM meter_readings
-  WHERE device_id IS NOT NULL
-    AND regexp_full_match(measured_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+),
+valid_readings AS (
+  SELECT * FROM raw_readings WHERE device_id IS NOT NULL AND measured_at IS NOT NULL
 ),
 clean_readings AS (
   SELECT * EXCLUDE (rn), CAST(measured_at AS DATE) AS measured_date
   FROM (SELECT *, row_number() OVER (PARTITION BY device_id, measured_at ORDER BY object_key, line_no) AS rn
-        FROM valid_readings WHERE measured_at IS NOT NULL)
+        FROM valid_readings)
   WHERE rn = 1
 )"""
+
+
+def with_clean(body: str, extra_ctes: str = "") -> str:
+    """A reference query over the raw, valid and clean reading expressions (and ``extra_ctes``)."""
+    more = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {READINGS_SQL}{more}\n{body}"
+
+
+DROP_NULL_KEYS_SQL = with_clean("""
+SELECT device_id, measured_at_text AS measured_at, object_key, line_no
+FROM raw_readings WHERE device_id IS NOT NULL AND measured_at_text IS NOT NULL""")
+
+PARSE_EVENT_TIME_SQL = with_clean("""
+SELECT object_key, line_no, device_id, measured_at_text, measured_at FROM valid_readings""")
+
+DERIVE_LOAD_COLUMNS_SQL = with_clean("""
+SELECT device_id, measured_at, measured_date, TIMESTAMP '2024-03-10 12:30:00' AS _ingested_at
+FROM clean_readings""")

@@ -67,3 +67,36 @@ def group_daily_rollup(silver: DataFrame, devices: DataFrame, sample_seconds: in
     return (daily.join(groups, "device_id", "left")
             .groupBy("group_name", "measured_date")
             .agg(F.count(F.lit(1)).alias("devices"), F.sum("total_kwh").alias("total_kwh")))
+
+
+# ---- reference SQL (DuckDB), for tests ------------------------------------
+def _clean(body):
+    from triphase.operators.cleaning import with_clean
+    return with_clean(body)
+
+
+DEVICE_STATUS_SQL = _clean("""
+SELECT d.id, r.last_reading, h.last_heartbeat, h.firmware_app_ver, h.bringup_at
+FROM meter_devices d
+LEFT JOIN (SELECT device_id, max(measured_at) AS last_reading FROM clean_readings GROUP BY ALL) r
+  ON d.id = r.device_id
+LEFT JOIN (SELECT device_id, measure_datetime AT TIME ZONE 'UTC' AS last_heartbeat, firmware_app_ver, bringup_at
+           FROM heartbeats
+           QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY measure_datetime DESC,
+                                      firmware_app_ver DESC NULLS LAST, bringup_at DESC NULLS LAST) = 1) h
+  ON d.id = h.device_id""")
+
+DEVICE_UPTIME_SQL = """
+SELECT device_id, measure_datetime AT TIME ZONE 'UTC' AS measure_datetime, bringup_at,
+       CASE WHEN epoch_us(measure_datetime) - bringup_at * 1000000 >= 0
+            THEN CAST(floor((epoch_us(measure_datetime) - bringup_at * 1000000) / 1000000) AS BIGINT) END
+         AS uptime_seconds
+FROM heartbeats"""
+
+GROUP_DAILY_ROLLUP_SQL = _clean("""
+SELECT g.group_name, d.measured_date, count(*) AS devices, sum(d.total_kwh) AS total_kwh
+FROM (SELECT device_id, measured_date, sum(threephase_active_power) / 60000e0 AS total_kwh
+      FROM clean_readings WHERE threephase_active_power IS NOT NULL AND voltage_a IS NOT NULL GROUP BY ALL) d
+LEFT JOIN (SELECT id, nullif(lower(regexp_replace("group", '^\\s+|\\s+$', '', 'g')), '') AS group_name
+           FROM meter_devices) g ON d.device_id = g.id
+GROUP BY ALL""")

@@ -183,3 +183,128 @@ def line_voltage_deviation(clean: DataFrame, tolerance: float = 0.05) -> DataFra
             .groupBy("device_id")
             .agg(F.count(F.lit(1)).alias("checked"), F.max("dev").alias("max_deviation"),
                  F.count(F.when(F.col("dev") > tolerance, F.lit(1))).alias("mismatches")))
+
+
+# ---- reference SQL (DuckDB), for tests ------------------------------------
+def _clean(body):
+    from triphase.operators.cleaning import with_clean
+    return with_clean(body)
+
+
+def _lv(a, b):
+    return f"sqrt(voltage_{a} * voltage_{a} + voltage_{b} * voltage_{b} + voltage_{a} * voltage_{b})"
+
+
+def _pf(x):
+    return (f"(CASE WHEN power_factor_{x} < 0 THEN 0e0 WHEN power_factor_{x} > 1 THEN 1e0 "
+            f"ELSE power_factor_{x} END)")
+
+
+def _s(x):
+    return f"(voltage_{x} * current_{x})"
+
+
+def _p(x):
+    return f"({_s(x)} * {_pf(x)})"
+
+
+def _q(x):
+    d = f"({_s(x)} * {_s(x)} - {_p(x)} * {_p(x)})"
+    return f"sqrt(CASE WHEN {d} < 0 THEN 0e0 ELSE {d} END)"
+
+
+LINE_VOLTAGES_SQL = _clean(f"""
+SELECT device_id, measured_at, {_lv('a', 'b')} AS voltage_ab, {_lv('b', 'c')} AS voltage_bc,
+       {_lv('c', 'a')} AS voltage_ca FROM clean_readings""")
+
+POWER_TRIANGLE_SQL = _clean(f"""
+SELECT device_id, measured_at,
+       {_s('a')} AS apparent_power_a, {_s('b')} AS apparent_power_b, {_s('c')} AS apparent_power_c,
+       {_s('a')} + {_s('b')} + {_s('c')} AS threephase_apparent_power,
+       {_p('a')} AS active_power_a, {_p('b')} AS active_power_b, {_p('c')} AS active_power_c,
+       {_p('a')} + {_p('b')} + {_p('c')} AS threephase_active_power,
+       {_q('a')} AS reactive_power_a, {_q('b')} AS reactive_power_b, {_q('c')} AS reactive_power_c,
+       {_q('a')} + {_q('b')} + {_q('c')} AS threephase_reactive_power
+FROM clean_readings""")
+
+NEUTRAL_CURRENT_BOUND_SQL = _clean("""
+SELECT device_id, measured_at, abs(current_a - current_b) AS current_gap,
+       0.3e0 * abs(current_a - current_b) AS neutral_bound,
+       neutral_current <= 0.3e0 * abs(current_a - current_b) AS within_bound
+FROM clean_readings""")
+
+_CENTRE = """(CASE WHEN h < 6 THEN 0.2e0 WHEN h < 12 THEN 0.5e0 + (h - 6) * 0.08e0 WHEN h < 18 THEN 0.85e0
+                  WHEN h < 22 THEN 0.6e0 - (h - 18) * 0.1e0 ELSE 0.3e0 END)"""
+_HW = "(CASE WHEN h >= 12 AND h < 18 THEN 0.1e0 ELSE 0.05e0 END)"
+
+
+def _clamp01(x):
+    return f"(CASE WHEN {x} < 0 THEN 0e0 WHEN {x} > 1 THEN 1e0 ELSE {x} END)"
+
+
+LOAD_PROFILE_SQL = _clean(f"""
+SELECT device_id, measured_at, CAST(h AS INTEGER) AS hour_of_day, {_CENTRE} AS load_centre,
+       {_clamp01(f'{_CENTRE} - {_HW}')} AS load_low, {_clamp01(f'{_CENTRE} + {_HW}')} AS load_high
+FROM (SELECT *, hour(measured_at) AS h FROM clean_readings)""")
+
+CUSTOM_LOAD_PROFILE_SQL = _clean("""
+SELECT device_id, measured_at, CAST(h AS INTEGER) AS hour_of_day, 0.85e0 AS data_centre,
+       CASE WHEN h BETWEEN 9 AND 18 THEN 0.9e0 WHEN h BETWEEN 6 AND 8 OR h BETWEEN 19 AND 21 THEN 0.5e0
+            ELSE 0.1e0 END AS commercial
+FROM (SELECT *, hour(measured_at) AS h FROM clean_readings)""")
+
+
+def _inside(cols, lo, hi):
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+    ok = " AND ".join(f"{c} BETWEEN {lo} AND {hi}" for c in cols)
+    return f"(CASE WHEN {nulls} OR {lo} IS NULL OR {hi} IS NULL THEN NULL ELSE {ok} END)"
+
+
+OPERATING_ENVELOPE_SQL = _clean(f"""
+SELECT device_id, measured_at, v_low, v_high, i_low, i_high, pf_low, pf_high,
+       {_inside(['voltage_a', 'voltage_b', 'voltage_c'], 'v_low', 'v_high')} AS voltage_ok,
+       {_inside(['current_a', 'current_b', 'current_c'], 'i_low', 'i_high')} AS current_ok,
+       {_inside(['power_factor_a', 'power_factor_b', 'power_factor_c'], 'pf_low', 'pf_high')} AS pf_ok
+FROM (SELECT r.*, nominal_voltage * (1 - voltage_variation) AS v_low,
+             nominal_voltage * (1 + voltage_variation) AS v_high,
+             CASE WHEN (nominal_current * {_clamp01(f'{_CENTRE} - {_HW}')}) * (1 - current_variation) < 0 THEN 0e0
+                  ELSE (nominal_current * {_clamp01(f'{_CENTRE} - {_HW}')}) * (1 - current_variation) END AS i_low,
+             (nominal_current * {_clamp01(f'{_CENTRE} + {_HW}')}) * (1 + current_variation) AS i_high,
+             CASE WHEN c.power_factor - 0.05 < 0 THEN 0e0 ELSE c.power_factor - 0.05 END AS pf_low,
+             CASE WHEN c.power_factor + 0.05 > 1 THEN 1e0 ELSE c.power_factor + 0.05 END AS pf_high
+      FROM (SELECT *, hour(measured_at) AS h FROM clean_readings) r
+      LEFT JOIN device_configs c USING (device_id))""")
+
+ENVELOPE_VIOLATION_DAILY_SQL = _clean("""
+SELECT device_id, measured_date, count(*) AS readings, count(*) FILTER (WHERE o) AS voltage_out,
+       count(*) FILTER (WHERE o) / count(*) AS share
+FROM (SELECT r.device_id, r.measured_date,
+             coalesce(voltage_a < lo OR voltage_a > hi, false) OR coalesce(voltage_b < lo OR voltage_b > hi, false)
+             OR coalesce(voltage_c < lo OR voltage_c > hi, false) AS o
+      FROM clean_readings r
+      JOIN (SELECT device_id, nominal_voltage * (1 - voltage_variation) AS lo,
+                   nominal_voltage * (1 + voltage_variation) AS hi FROM device_configs) c USING (device_id))
+GROUP BY ALL""")
+
+
+def _recon(kind):
+    t, a, b, c = (f"threephase_{kind}_power", f"{kind}_power_a", f"{kind}_power_b", f"{kind}_power_c")
+    checked = f"({t} IS NOT NULL AND {a} IS NOT NULL AND {b} IS NOT NULL AND {c} IS NOT NULL)"
+    mismatch = (f"({checked} AND (isnan({t}) OR isnan({a}) OR isnan({b}) OR isnan({c}) "
+                f"OR abs({t} - ({a} + {b} + {c})) > 0.02))")
+    return (f"count(*) FILTER (WHERE {checked}) AS {kind}_checked, "
+            f"count(*) FILTER (WHERE {mismatch}) AS {kind}_mismatch")
+
+
+POWER_RECONCILIATION_SQL = _clean(f"""
+SELECT device_id, measured_date, {_recon('active')}, {_recon('apparent')}
+FROM clean_readings GROUP BY ALL""")
+
+LINE_VOLTAGE_DEVIATION_SQL = _clean(f"""
+SELECT device_id, count(*) AS checked, max(dev) AS max_deviation, count(*) FILTER (WHERE dev > 0.05) AS mismatches
+FROM (SELECT device_id, greatest(abs(voltage_ab - {_lv('a', 'b')}), abs(voltage_bc - {_lv('b', 'c')}),
+                                 abs(voltage_ca - {_lv('c', 'a')})) AS dev
+      FROM clean_readings
+      WHERE voltage_a IS NOT NULL AND voltage_b IS NOT NULL AND voltage_c IS NOT NULL
+        AND voltage_ab IS NOT NULL AND voltage_bc IS NOT NULL AND voltage_ca IS NOT NULL)
+GROUP BY device_id""")

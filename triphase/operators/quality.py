@@ -140,3 +140,50 @@ def bronze_line_rejects(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), _count_if(blank, "blank"),
                  _count_if(unreadable, "unreadable"), _count_if(no_key, "no_key"),
                  _count_if(bad_time, "bad_time"), _count_if(usable, "usable")))
+
+
+# ---- reference SQL (DuckDB), for tests ------------------------------------
+def _clean(body):
+    from triphase.operators.cleaning import with_clean
+    return with_clean(body)
+
+
+REJECTED_READINGS_SQL = _clean("""
+SELECT hour_start, count(*) AS rows,
+       count(*) FILTER (WHERE cls = 'null_device') AS null_device,
+       count(*) FILTER (WHERE cls = 'null_time') AS null_time,
+       count(*) FILTER (WHERE cls = 'bad_time') AS bad_time,
+       count(*) FILTER (WHERE cls = 'valid' AND rn > 1) AS duplicate,
+       count(*) FILTER (WHERE cls = 'valid' AND rn = 1) AS kept
+FROM (SELECT date_trunc('hour', delivered_at) AS hour_start,
+             CASE WHEN device_id IS NULL THEN 'null_device' WHEN measured_at_text IS NULL THEN 'null_time'
+                  WHEN measured_at IS NULL THEN 'bad_time' ELSE 'valid' END AS cls,
+             row_number() OVER (PARTITION BY device_id, measured_at ORDER BY object_key, line_no) AS rn
+      FROM raw_readings)
+GROUP BY hour_start""")
+
+CONFLICTING_DUPLICATES_SQL = _clean("""
+SELECT device_id, measured_at, count(*) AS copies, count(DISTINCT measured_at_text) AS spellings,
+       count(DISTINCT (mac_address, voltage_a, voltage_b, voltage_c, voltage_ab, voltage_bc, voltage_ca,
+             current_a, current_b, current_c, active_power_a, active_power_b, active_power_c,
+             threephase_active_power, reactive_power_a, reactive_power_b, reactive_power_c,
+             threephase_reactive_power, apparent_power_a, apparent_power_b, apparent_power_c,
+             threephase_apparent_power, frequency_a, frequency_b, frequency_c, power_factor_a,
+             power_factor_b, power_factor_c, temperature, angle_a, angle_b, angle_c, neutral_current)) > 1
+         AS differing,
+       arg_min({'p': threephase_active_power}, (object_key, line_no)).p AS kept_power,
+       arg_max({'p': threephase_active_power}, (object_key, line_no)).p AS last_power
+FROM valid_readings GROUP BY device_id, measured_at HAVING count(*) >= 2""")
+
+DEDUP_READINGS_SQL = _clean("""
+SELECT c.device_id, c.measured_at, n.copies, c.object_key, c.line_no, c.threephase_active_power, c.voltage_a
+FROM clean_readings c
+JOIN (SELECT device_id, measured_at, count(*) AS copies FROM valid_readings GROUP BY ALL) n
+USING (device_id, measured_at)""")
+
+DELIVERY_LAG_REPORT_SQL = _clean("""
+SELECT hour_start, count(*) AS rows, min(lag) AS min_lag_s, avg(lag) AS avg_lag_s, max(lag) AS max_lag_s,
+       count(*) FILTER (WHERE lag > 3600) AS late_rows
+FROM (SELECT date_trunc('hour', delivered_at) AS hour_start,
+             (epoch_us(delivered_at) - epoch_us(measured_at)) / 1e6 AS lag FROM valid_readings)
+GROUP BY hour_start""")

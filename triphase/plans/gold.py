@@ -107,15 +107,15 @@ def gold_view_counts(spark: SparkSession, views: list[str]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) over the clean-readings expressions, for tests.
-HOURLY_ENERGY_SQL = """
+# Reference SQL (DuckDB), for tests.
+_HOURLY = """
 SELECT device_id, measured_date, CAST(hour(measured_at) AS INTEGER) AS hour_of_day,
        avg(threephase_active_power) AS avg_active_power_w,
        avg(threephase_active_power) / 1000e0 AS kwh, count(*) AS sample_count
 FROM clean_readings WHERE threephase_active_power IS NOT NULL
 GROUP BY ALL"""
 
-DAILY_DEVICE_SUMMARY_SQL = """
+_DAILY = """
 SELECT device_id, measured_date, min(voltage_a) AS min_voltage, avg(voltage_a) AS avg_voltage,
        max(voltage_a) AS max_voltage, max(threephase_active_power) AS peak_power_w,
        sum(threephase_active_power) / 60000e0 AS total_kwh, count(*) AS measurement_count,
@@ -123,7 +123,24 @@ SELECT device_id, measured_date, min(voltage_a) AS min_voltage, avg(voltage_a) A
 FROM clean_readings WHERE threephase_active_power IS NOT NULL AND voltage_a IS NOT NULL
 GROUP BY ALL"""
 
-FLEET_DAILY_ROLLUP_SQL = f"""
+_FLEET = f"""
 SELECT measured_date, count(DISTINCT device_id) AS device_count, sum(total_kwh) AS fleet_total_kwh,
        avg(peak_power_w) AS fleet_avg_power_w, max(peak_power_w) AS fleet_peak_power_w
-FROM ({DAILY_DEVICE_SUMMARY_SQL}) GROUP BY ALL"""
+FROM ({_DAILY}) GROUP BY ALL"""
+
+# CTEs ``hourly``, ``daily`` and ``fleet`` for queries over the summaries.
+GOLD_CTES = f"hourly AS ({_HOURLY}),\ndaily AS ({_DAILY}),\nfleet AS ({_FLEET})"
+
+
+def with_gold(body: str, extra_ctes: str = "") -> str:
+    from triphase.operators.cleaning import with_clean
+    return with_clean(body, GOLD_CTES + (f",\n{extra_ctes}" if extra_ctes else ""))
+
+
+HOURLY_ENERGY_SQL = with_gold("SELECT * FROM hourly")
+DAILY_DEVICE_SUMMARY_SQL = with_gold("SELECT * FROM daily")
+FLEET_DAILY_ROLLUP_SQL = with_gold("SELECT * FROM fleet")
+REGISTER_GOLD_VIEWS_SQL = with_gold("""
+SELECT 'hourly_energy' AS view_name, count(*) AS row_count FROM hourly
+UNION ALL SELECT 'daily_device_summary', count(*) FROM daily
+UNION ALL SELECT 'fleet_daily_rollup', count(*) FROM fleet""")

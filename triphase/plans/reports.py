@@ -257,3 +257,116 @@ def silent_devices(keys: DataFrame, devices: DataFrame, as_of, silence_hours: in
     joined = devices.select("id", "title").join(last, devices["id"] == last["device_id"], "left")
     return (joined.where(F.col("last_seen").isNull() | (F.col("last_seen") < since))
             .select("id", "title", "last_seen"))
+
+
+# ---- reference SQL (DuckDB), for tests; dates are the default run time ------
+def _gold(body, extra=""):
+    from triphase.plans.gold import with_gold
+    return with_gold(body, extra)
+
+
+def _clean(body, extra=""):
+    from triphase.operators.cleaning import with_clean
+    return with_clean(body, extra)
+
+
+HOURLY_TODAY_SQL = _gold("""
+SELECT * FROM hourly WHERE measured_date = DATE '2024-03-10' ORDER BY device_id, hour_of_day LIMIT 100""")
+
+TOP_CONSUMERS_YESTERDAY_SQL = _gold("""
+SELECT device_id, sum(kwh) AS kwh_total FROM hourly WHERE measured_date = DATE '2024-03-09'
+GROUP BY device_id ORDER BY kwh_total DESC, device_id""")
+
+DAILY_LATEST_SQL = _gold("SELECT * FROM daily ORDER BY measured_date DESC, device_id LIMIT 50")
+
+VOLTAGE_OUT_OF_SPEC_SQL = _gold("""
+SELECT device_id, measured_date, min_voltage, max_voltage FROM daily
+WHERE min_voltage < 209 OR max_voltage > 231 ORDER BY measured_date DESC, device_id""")
+
+FLEET_HISTORY_SQL = _gold("SELECT * FROM fleet ORDER BY measured_date DESC")
+
+FLEET_TREND_7D_SQL = _gold("""
+SELECT measured_date, fleet_total_kwh, fleet_peak_power_w FROM fleet
+WHERE measured_date >= DATE '2024-03-10' - 7 ORDER BY measured_date""")
+
+TOP_DEVICE_DAYS_SQL = _gold("""
+SELECT * FROM daily ORDER BY total_kwh DESC, device_id, measured_date LIMIT 10""")
+
+HOURLY_PREVIEW_SQL = _gold("SELECT * FROM hourly ORDER BY device_id, measured_date, hour_of_day LIMIT 20")
+
+SILVER_ROW_COUNT_SQL = _clean("SELECT count(*) AS silver_rows FROM clean_readings")
+
+DEVICE_LAST_SEEN_SQL = _clean("""
+SELECT device_id, max(measured_at) AS last_seen FROM clean_readings GROUP BY device_id ORDER BY device_id""")
+
+DEVICE_MEAN_POWER_SQL = _clean("""
+SELECT device_id, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(threephase_active_power) THEN threephase_active_power END) AS mean_power_w
+FROM clean_readings GROUP BY device_id""")
+
+POWER_DESCRIBE_SQL = _clean("""
+SELECT count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM (SELECT threephase_active_power AS v FROM clean_readings
+      WHERE threephase_active_power IS NOT NULL AND NOT isnan(threephase_active_power))""")
+
+ENERGY_METHOD_GAP_SQL = _clean("""
+SELECT device_id, measured_date, hourly_kwh, daily_kwh, hourly_kwh - daily_kwh AS difference
+FROM (SELECT h.device_id, h.measured_date, h.hourly_kwh, d.daily_kwh
+      FROM (SELECT device_id, measured_date, sum(kwh) AS hourly_kwh
+            FROM (SELECT device_id, measured_date, hour(measured_at) AS h,
+                         avg(threephase_active_power) / 1000e0 AS kwh
+                  FROM clean_readings WHERE threephase_active_power IS NOT NULL GROUP BY ALL)
+            GROUP BY ALL) h
+      LEFT JOIN (SELECT device_id, measured_date, sum(threephase_active_power) / 60000e0 AS daily_kwh
+                 FROM clean_readings WHERE threephase_active_power IS NOT NULL AND voltage_a IS NOT NULL
+                 GROUP BY ALL) d USING (device_id, measured_date))""")
+
+LATE_READINGS_SQL = _clean("""
+SELECT measured_date, CAST(delivered_at AS DATE) AS delivery_date, count(*) AS rows,
+       max((epoch_us(delivered_at) - epoch_us(measured_at)) / 3.6e9) AS max_lag_hours
+FROM clean_readings WHERE CAST(delivered_at AS DATE) > measured_date GROUP BY ALL""")
+
+SAMPLE_COMPLETENESS_SQL = _clean("""
+SELECT device_id, measured_date, first_minute, last_minute, expected, received,
+       received / expected AS completeness
+FROM (SELECT device_id, measured_date, min(m) AS first_minute, max(m) AS last_minute,
+             CAST((epoch(max(m)) - epoch(min(m))) / 60 AS BIGINT) + 1 AS expected,
+             count(DISTINCT m) AS received
+      FROM (SELECT device_id, measured_date, date_trunc('minute', measured_at) AS m FROM clean_readings)
+      GROUP BY ALL)""")
+
+TIME_SPINE_SQL = _clean("""
+SELECT device_id, unnest(generate_series(s, e, INTERVAL 60 SECOND)) AS expected_at
+FROM (SELECT device_id, date_trunc('minute', min(measured_at)) AS s,
+             date_trunc('minute', max(measured_at)) AS e FROM clean_readings GROUP BY device_id)""")
+
+LOAD_HISTORY_SQL = _clean("""
+SELECT committed_at, 'append' AS operation, count(*) AS added_records,
+       count(DISTINCT CAST(measured_at AS DATE)) AS partitions_touched
+FROM (SELECT device_id, measured_at,
+             make_timestamp(CAST((floor(epoch(min(delivered_at)) / 10800) + 1) * 10800 * 1000000 AS BIGINT)) AS committed_at
+      FROM valid_readings GROUP BY device_id, measured_at)
+GROUP BY committed_at ORDER BY committed_at DESC LIMIT 10""")
+
+RUN_COUNTS_SQL = _clean("""
+SELECT count(*) AS bronze_rows,
+       count(DISTINCT CASE WHEN device_id IS NOT NULL AND measured_at IS NOT NULL
+                           THEN (device_id, measured_at) END) AS clean_rows
+FROM raw_readings
+WHERE date_trunc('hour', delivered_at) BETWEEN TIMESTAMP '2024-03-10 06:00:00' AND TIMESTAMP '2024-03-10 13:00:00'""")
+
+RECONCILE_COUNTS_SQL = _clean("""
+SELECT silver_rows, sent_rows,
+       CASE WHEN sent_rows <> 0 THEN (silver_rows - sent_rows) / sent_rows END AS gap,
+       abs(CASE WHEN sent_rows <> 0 THEN (silver_rows - sent_rows) / sent_rows END) <= 0.01 AS within_tolerance
+FROM (SELECT (SELECT count(*) FROM clean_readings) AS silver_rows,
+             (SELECT CAST(coalesce(sum(records) - sum(failed), 0) AS BIGINT) FROM send_log) AS sent_rows)""")
+
+SILENT_DEVICES_SQL = _clean("""
+SELECT d.id, d.title, l.last_seen
+FROM meter_devices d
+LEFT JOIN (SELECT device_id, max(measured_at) AS last_seen FROM clean_readings
+           WHERE measured_at <= TIMESTAMP '2024-03-10 12:30:00' GROUP BY device_id) l ON d.id = l.device_id
+WHERE l.last_seen IS NULL OR l.last_seen < TIMESTAMP '2024-03-09 12:30:00'""")

@@ -177,3 +177,25 @@ def expire_bronze(spark: SparkSession, table: str, as_of_date, retention_days: i
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
             dropped.append(row[0])
     return dropped
+
+
+# ---- reference SQL (DuckDB), for tests ------------------------------------
+BRONZE_LOOKBACK_SCAN_SQL = """
+SELECT date_trunc('hour', delivered_at AT TIME ZONE 'UTC') AS hour_start, count(DISTINCT object_key) AS objects,
+       count(*) AS rows
+FROM meter_readings
+WHERE date_trunc('hour', delivered_at AT TIME ZONE 'UTC')
+      BETWEEN TIMESTAMP '2024-03-10 06:00:00' AND TIMESTAMP '2024-03-10 13:00:00'
+GROUP BY 1"""
+
+BRONZE_RETENTION_SQL = """
+SELECT CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) AS delivery_date, count(*) AS rows,
+       count(DISTINCT object_key) AS objects,
+       CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) < DATE '2024-03-21' - 7 AS expired
+FROM meter_readings GROUP BY 1"""
+
+BRONZE_LAND_SQL = """
+SELECT strftime(delivered_at AT TIME ZONE 'UTC', '%Y') AS year, strftime(delivered_at AT TIME ZONE 'UTC', '%m') AS month,
+       strftime(delivered_at AT TIME ZONE 'UTC', '%d') AS day, strftime(delivered_at AT TIME ZONE 'UTC', '%H') AS hour,
+       line
+FROM meter_lines"""

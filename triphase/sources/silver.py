@@ -89,3 +89,13 @@ def merge_new(spark: SparkSession, batch: DataFrame, table: str, salt: int = 1)
         return len(dates)
     finally:
         batch.unpersist()
+
+
+def read_silver_files(spark: SparkSession, location: str, schema) -> DataFrame:
+    """Read Silver files written under older and newer schemas together, with ``schema``.
+
+    ``schema`` is the newest (widest) one: files that lack a column give NULL
+    for it, and an INT column read as BIGINT is widened on read. Old files
+    are not rewritten.
+    """
+    return spark.read.schema(schema).parquet(location)
