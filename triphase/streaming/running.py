@@ -41,3 +41,10 @@ def latest_running_power(spark: SparkSession, out: str) -> DataFrame:
     saved = spark.read.parquet(out)
     return (saved.orderBy(F.desc("batch_id")).limit(1)
             .select("readings", "total_power_w", "mean_power_w"))
+
+
+# Reference SQL (DuckDB) over ``meter_readings``, for tests: the final running row.
+STREAM_RUNNING_POWER_SQL = """
+SELECT count(*) AS readings, sum(threephase_active_power) AS total_power_w,
+       CASE WHEN count(*) > 0 THEN sum(threephase_active_power) / count(*) END AS mean_power_w
+FROM meter_readings WHERE threephase_active_power IS NOT NULL AND NOT isnan(threephase_active_power)"""
