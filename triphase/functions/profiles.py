@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,8 +72,6 @@ def python_profile(fn: Callable) -> Callable[[Column], Column]:
     The function runs on Arrow batches in a pandas UDF; prefer a column
     function where one can be written, which stays in the JVM.
     """
-    import pandas as pd
-
     @F.pandas_udf(T.DoubleType())
     def _apply(ts: pd.Series) -> pd.Series:
         return ts.map(lambda t: None if pd.isna(t) else float(fn(t.to_pydatetime()))).astype("float64")
