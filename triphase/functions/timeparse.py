@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time: date, 'T', time, optional fraction of up to 6 digits,
 # optional offset 'Z' or +hh:mm / -hh:mm.
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c) -> Column:
@@ -32,7 +31,10 @@ def parse_instant(text) -> Column:
     one instant written with different offsets gives equal timestamps.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the shape matched, an offset is present exactly when the text ends
+    # in 'Z' or has a sign six characters from its end; no second regex.
+    has_offset = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 

@@ -27,23 +27,39 @@ def _double_fields(schema: T.StructType, prefix: str = "") -> list[str]:
 
 
 def json_line(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """One JSON object per row holding ``columns`` (default all) in order.
+    """One JSON object per row holding ``columns`` (default all), in order.
 
-    Non-finite doubles are written as the bare tokens NaN, Infinity and
-    -Infinity, which Spark's JSON reader reads back as the same values.
+    Non-finite doubles come out quoted ("NaN"); ``encode_json`` writes them
+    as bare tokens.
     """
     columns = columns or df.columns
-    text = F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS)
-    doubles = _double_fields(T.StructType([df.schema[c] for c in columns]))
-    if doubles:
-        names = "|".join(sorted(set(doubles), key=len, reverse=True))
-        text = F.regexp_replace(text, f'([{{,])"({names})":"(NaN|Infinity|-Infinity)"', '$1"$2":$3')
-    return text
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), JSON_OPTIONS)
+
+
+def bare_non_finite(line, double_fields: list[str]) -> Column:
+    """Unquote "NaN", "Infinity" and "-Infinity" held by the given double fields.
+
+    Spark's JSON reader reads the bare tokens back as the same values. They
+    are rare, so only lines holding one pay for the regular expression.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    if not double_fields:
+        return line
+    names = "|".join(sorted(set(double_fields), key=len, reverse=True))
+    fixed = F.regexp_replace(line, f'([{{,])"({names})":"(NaN|Infinity|-Infinity)"', '$1"$2":$3')
+    return F.when(line.contains('":"NaN"') | line.contains('Infinity"'), fixed).otherwise(line)
 
 
 def encode_json(df: DataFrame, keep: list[str], columns: list[str] | None = None) -> DataFrame:
-    """``keep`` columns next to ``line``, the row as one JSON object."""
-    return df.select(*keep, json_line(df, columns).alias("line"))
+    """``keep`` columns next to ``line``, the row (or ``columns``) as one JSON object.
+
+    The object is built in one projection and touched up in the next, so the
+    touch-up refers to the built text instead of building it again.
+    """
+    columns = columns or df.columns
+    doubles = _double_fields(T.StructType([df.schema[c] for c in columns]))
+    built = df.select(*keep, json_line(df, columns).alias("line"))
+    return built.select(*keep, bare_non_finite("line", doubles).alias("line"))
 
 
 def python_float_text(c) -> Column:
