@@ -162,3 +162,16 @@ def test_round_to_matches_python(spark):
             assert math.isnan(g)
         else:
             assert g == round(v, 2)
+
+
+def test_conform_devices_fills_registry(spark, tables):
+    from triphase import jobs
+    from triphase.session import read_table
+    out = jobs.conform_devices(spark, tables["sf0.01"])
+    registry = read_table(spark, tables["sf0.01"], "meter_devices")
+    assert out.columns == registry.columns
+    assert [f.dataType for f in out.schema.fields] == [f.dataType for f in registry.schema.fields]
+    r = out.orderBy("id").first()
+    assert r["title"] == f"Medidor {r['id']}" and r["installed_phase"] == "ABC" and r["status"] == 1
+    assert r["extra_fields"] == "{}" and r["is_critical"] is False and r["comments"] is None
+    assert r["relacao_tp"] == 1.0 and r["olson_timezone"] == "America/Sao_Paulo"

@@ -338,6 +338,11 @@ def device_status(spark, tables_dir):
                                  _table(spark, tables_dir, "meter_devices"))
 
 
+def conform_devices(spark, tables_dir, company_id: int = 1):
+    """Registry rows for the configured devices."""
+    return devices.conform_devices(_table(spark, tables_dir, "device_configs"), company_id)
+
+
 def device_uptime(spark, tables_dir):
     """Uptime since boot per heartbeat."""
     return devices.device_uptime(_table(spark, tables_dir, "heartbeats"))

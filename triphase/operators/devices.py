@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triphase.plans.gold import POWER
+from triphase.schemas import DEVICE_DEFAULTS, DEVICE_REGISTRY_DDL, DEVICE_TITLE_PREFIX
 
 # Unicode white space at either end of a text.
 SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
@@ -25,6 +26,34 @@ def normalise_name(c) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def conform_devices(configs: DataFrame, company_id: int = 1) -> DataFrame:
+    """Widen device configurations to full registry rows (72 columns, registry order).
+
+    The id, serial, product and MAC address come from the configuration, the
+    title is "Medidor <id>", the company is ``company_id``, declared defaults
+    fill their columns and every other column is NULL. One narrow projection:
+    no shuffle.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    registry = _parse_datatype_string(DEVICE_REGISTRY_DDL)
+    given = {
+        "id": F.col("device_id"),
+        "serial": F.col("serial"),
+        "title": F.concat(F.lit(DEVICE_TITLE_PREFIX), F.col("device_id").cast("string")),
+        "product_id": F.col("product_id"),
+        "company_id": F.lit(company_id),
+        "mac_address": F.col("mac_address"),
+    }
+    cols = []
+    for f in registry.fields:
+        value = given.get(f.name)
+        if value is None:
+            value = F.lit(DEVICE_DEFAULTS.get(f.name))
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return configs.select(*cols)
+
+
 def device_status(keys: DataFrame, heartbeats: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per registered device: last reading, last heartbeat, and that heartbeat's firmware and boot time.
 

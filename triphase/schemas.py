@@ -55,3 +55,40 @@ SILVER_BUCKETS = 8
 def silver_ddl() -> str:
     """Column list of the Silver table in CREATE TABLE syntax."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER_READING.fields)
+
+
+# Device registry: 72 columns in registry (and CSV header) order, with types.
+DEVICE_REGISTRY_DDL = (
+    "id bigint, serial string, title string, product_id int, company_id int, mac_address string, "
+    "status int, isVirtual int, server_access_key string, device_local_access_key string, "
+    "gps_x string, gps_y string, state string, local string, profile_id bigint, card_profile_id bigint, "
+    "owner_device_id bigint, connected_equipament string, installed_phase string, "
+    "installation_local string, `group` string, phases_ordering string, code string, category string, "
+    "softwareVer string, hardwareVer string, firmware_app_ver string, firmware_metrol_ver string, "
+    "timezone int, olson_timezone string, language string, created_at timestamp, "
+    "installation_date timestamp, commissioning_date timestamp, descommissioning_date timestamp, "
+    "last_change timestamp, last_online timestamp, last_sync bigint, relay_state int, "
+    "installation_state int, installation_status string, enable_bbd_home int, enable_bbd_pro int, "
+    "enable_tseries_analytics int, enable_gd_production int, enable_advanced_monitoring int, "
+    "send_data int, relacao_tp double, area_square_meters double, data_source string, "
+    "pulse_multiplier double, data_unit string, data_type string, lora_deveui string, "
+    "esp32_mac_address string, sigmais_deveui string, temperature_offset double, is_vulnerable boolean, "
+    "is_critical boolean, brand string, reference_kwh string, reference_number_of_days string, "
+    "generic_data boolean, comments string, extra_fields string, category_json string, "
+    "generic_data_channels string, end_user_account string, end_user_password string, "
+    "contrato_id bigint, water_level_config_id bigint, temperature_device_id bigint")
+
+# Declared registry defaults for a new device; every other optional column is NULL.
+DEVICE_DEFAULTS = {
+    "status": 1, "isVirtual": 0, "installed_phase": "ABC", "phases_ordering": "ABC",
+    "timezone": -3, "olson_timezone": "America/Sao_Paulo", "language": "pt-BR",
+    "installation_state": 1, "installation_status": "em operacao",
+    "enable_bbd_home": 1, "enable_bbd_pro": 0, "enable_tseries_analytics": 0,
+    "enable_gd_production": 0, "enable_advanced_monitoring": 1, "send_data": 1,
+    "relacao_tp": 1.0, "data_unit": "wh", "data_type": "ENERGY", "temperature_offset": 0.0,
+    "is_vulnerable": False, "is_critical": False, "generic_data": False,
+    "extra_fields": "{}", "category_json": "[]", "generic_data_channels": "[]",
+}
+
+# Title given to a device registered from its configuration alone.
+DEVICE_TITLE_PREFIX = "Medidor "
