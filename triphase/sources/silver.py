@@ -59,15 +59,16 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def merge_new(spark: SparkSession, batch: DataFrame, table: str, salt: int = 1) -> int | None:
+def merge_new(spark: SparkSession, batch: DataFrame, table: str) -> int | None:
     """Append the batch rows whose key is not yet in ``table``; returns the dates touched.
 
     ``batch`` holds Silver columns and one row per key. The batch is
     persisted because it feeds both the list of its dates (for partition
-    pruning of the target) and the write. Rows are grouped by (date,
-    bucket) before the write so each task writes whole buckets and each date
-    gets about one file per bucket (``salt`` > 1 splits a very large bucket
-    over several files).
+    pruning of the target) and the write. Before the write, rows are
+    rebalanced on (date, bucket): adaptive execution merges small groups
+    into one task, so a date gets about one file per bucket, and splits a
+    group that is far larger than the rest (one busy device) over several
+    tasks instead of one.
     """
     spark.catalog.refreshTable(table)
     batch = batch.select(*SILVER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -80,10 +81,7 @@ def merge_new(spark: SparkSession, batch: DataFrame, table: str, salt: int = 1)
             target = target.where(F.col("measured_date").isin(dates))
         new = batch.join(target, ["measured_date", "device_id", "measured_at"], "left_anti")
         bucket = F.pmod(F.hash("device_id"), F.lit(SILVER_BUCKETS))
-        parts = [F.col("measured_date"), bucket]
-        if salt > 1:
-            parts.append(F.pmod(F.hash("device_id", "measured_at"), F.lit(salt)))
-        new = new.repartition(*parts)
+        new = new.withColumn("_bucket", bucket).hint("rebalance", "measured_date", "_bucket")
         new.select(*table_columns(spark, table)).write.insertInto(table)
         spark.catalog.refreshTable(table)
         return len(dates)
