@@ -175,3 +175,23 @@ def test_conform_devices_fills_registry(spark, tables):
     assert r["title"] == f"Medidor {r['id']}" and r["installed_phase"] == "ABC" and r["status"] == 1
     assert r["extra_fields"] == "{}" and r["is_critical"] is False and r["comments"] is None
     assert r["relacao_tp"] == 1.0 and r["olson_timezone"] == "America/Sao_Paulo"
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, tables):
+    from triphase.session import read_table
+    raw = read_table(spark, tables["odd"], "meter_readings")
+    def run():
+        clean = cleaning.clean_readings(raw, gold.DAILY_COLUMNS)
+        return (sorted(tuple(r) for r in gold.hourly_energy(clean).select(
+                    "device_id", F.col("measured_date").cast("string"), "hour_of_day", "sample_count").collect()),
+                sorted(tuple(r) for r in reports.sample_completeness(cleaning.valid_readings(raw))
+                       .select("device_id", F.col("measured_date").cast("string"),
+                               F.unix_seconds("first_minute"), "expected").collect()))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    in_utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == elsewhere

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triphase.functions.electrical import clamp
+from triphase.functions.timeparse import utc_hour
 
 
 def _hour(ts) -> Column:
-    return F.hour(F.col(ts) if isinstance(ts, str) else ts)
+    return utc_hour(ts)
 
 
 def default_centre(ts) -> Column:

@@ -43,19 +43,31 @@ def is_instant(text) -> Column:
     return F.coalesce(parse_instant(text).isNotNull(), F.lit(False))
 
 
+# UTC calendar parts are computed from epoch seconds, so they do not depend
+# on the session time zone.
 def utc_date(ts) -> Column:
-    """Calendar date of an instant; the session zone is UTC in every job."""
-    return F.to_date(_col(ts))
+    """UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
 def utc_hour(ts) -> Column:
-    """Hour of day (0-23) of an instant, as INT."""
-    return F.hour(_col(ts)).cast("int")
+    """UTC hour of day (0-23) of an instant, as INT."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")
+
+
+def _truncate(ts, seconds: int) -> Column:
+    micros = F.lit(seconds * 1_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / micros) * micros)
 
 
 def hour_start(ts) -> Column:
-    """The instant truncated to its hour."""
-    return F.date_trunc("hour", _col(ts))
+    """The instant truncated to its UTC hour."""
+    return _truncate(ts, 3600)
+
+
+def minute_start(ts) -> Column:
+    """The instant truncated to its minute."""
+    return _truncate(ts, 60)
 
 
 def seconds_between(later, earlier) -> Column:

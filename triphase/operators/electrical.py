@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from triphase.functions import electrical as ex
 from triphase.functions.profiles import default_band, load_factor
+from triphase.functions.timeparse import utc_hour
 
 KEY = ["device_id", "measured_at"]
 PHASE_VOLTAGES = ["voltage_a", "voltage_b", "voltage_c"]
@@ -56,7 +57,7 @@ def neutral_current_bound(clean: DataFrame, factor: float = 0.3) -> DataFrame:
 def load_profile(clean: DataFrame) -> DataFrame:
     """Default expected load factor for each reading's UTC hour: centre, low and high."""
     centre, low, high = default_band("measured_at")
-    return clean.select(*KEY, F.hour("measured_at").cast("int").alias("hour_of_day"),
+    return clean.select(*KEY, utc_hour("measured_at").alias("hour_of_day"),
                         centre.alias("load_centre"), low.alias("load_low"), high.alias("load_high"))
 
 
@@ -66,7 +67,7 @@ def custom_load_profile(clean: DataFrame, data_centre="data_centre", commercial=
     Either argument may be a preset name, a ``Column -> Column`` function, or
     a Python function of time wrapped with ``profiles.python_profile``.
     """
-    return clean.select(*KEY, F.hour("measured_at").cast("int").alias("hour_of_day"),
+    return clean.select(*KEY, utc_hour("measured_at").alias("hour_of_day"),
                         load_factor(data_centre, F.col("measured_at")).alias("data_centre"),
                         load_factor(commercial, F.col("measured_at")).alias("commercial"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from triphase.functions.clock import date_lit, instant, utc_datetime
 from triphase.functions.quantiles import exact_quantiles
+from triphase.functions.timeparse import minute_start, utc_date, utc_hour
 from triphase.plans.gold import POWER
 
 
@@ -160,7 +161,7 @@ def energy_method_gap(silver: DataFrame, sample_seconds: int = 60) -> DataFrame:
     """
     p, va = F.col(POWER), F.col("voltage_a")
     per_hour = (silver.where(p.isNotNull())
-                .groupBy("device_id", "measured_date", F.hour("measured_at").alias("h"))
+                .groupBy("device_id", "measured_date", utc_hour("measured_at").alias("h"))
                 .agg(F.avg(p).alias("mean_p"), F.sum(F.when(va.isNotNull(), p)).alias("sum_pv")))
     per_day = per_hour.groupBy("device_id", "measured_date").agg(
         F.sum(F.col("mean_p") / F.lit(1000.0)).alias("hourly_kwh"),
@@ -173,7 +174,7 @@ def late_readings(silver: DataFrame) -> DataFrame:
 
     ``silver`` carries the kept row's ``delivered_at``.
     """
-    delivery_date = F.to_date("delivered_at")
+    delivery_date = utc_date("delivered_at")
     lag_h = (F.unix_micros("delivered_at") - F.unix_micros("measured_at")) / F.lit(3.6e9)
     return (silver.select("measured_date", delivery_date.alias("delivery_date"), lag_h.alias("lag"))
             .where(F.col("delivery_date") > F.col("measured_date"))
@@ -183,8 +184,8 @@ def late_readings(silver: DataFrame) -> DataFrame:
 
 def sample_completeness(keys: DataFrame) -> DataFrame:
     """Per device and day: minutes between first and last reading, and how many hold one."""
-    minute = F.date_trunc("minute", "measured_at")
-    per = (keys.select("device_id", F.to_date("measured_at").alias("measured_date"),
+    minute = minute_start("measured_at")
+    per = (keys.select("device_id", utc_date("measured_at").alias("measured_date"),
                        minute.alias("minute"))
            .groupBy("device_id", "measured_date")
            .agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"),
@@ -203,8 +204,8 @@ def time_spine(keys: DataFrame, step_seconds: int = 60, chunk_steps: int = 1440)
     span never builds one huge array in one task.
     """
     span = (keys.groupBy("device_id")
-            .agg(F.date_trunc("minute", F.min("measured_at")).alias("start"),
-                 F.date_trunc("minute", F.max("measured_at")).alias("end")))
+            .agg(minute_start(F.min("measured_at")).alias("start"),
+                 minute_start(F.max("measured_at")).alias("end")))
     steps = ((F.unix_seconds("end") - F.unix_seconds("start")) / step_seconds).cast("bigint")
     chunk = F.lit(chunk_steps).cast("bigint")
     chunks = (span.select("device_id", "start", steps.alias("last_k"))
@@ -229,7 +230,7 @@ def load_history(valid: DataFrame, every_hours: int = 3, limit: int = 10) -> Dat
     period = every_hours * 3600
     first = valid.groupBy("device_id", "measured_at").agg(F.min("delivered_at").alias("first_delivery"))
     run = F.timestamp_seconds((F.floor(F.unix_seconds("first_delivery") / period) + 1) * period)
-    return (first.select(run.alias("committed_at"), F.to_date("measured_at").alias("d"))
+    return (first.select(run.alias("committed_at"), utc_date("measured_at").alias("d"))
             .groupBy("committed_at")
             .agg(F.count(F.lit(1)).alias("added_records"), F.count_distinct("d").alias("partitions_touched"))
             .select("committed_at", F.lit("append").alias("operation"), "added_records", "partitions_touched")

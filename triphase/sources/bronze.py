@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triphase.functions.clock import date_lit, utc_datetime
+from triphase.functions.timeparse import utc_date, utc_hour
 from triphase.schemas import BRONZE_READING
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
@@ -112,9 +113,10 @@ def read_bronze(spark: SparkSession, paths: list[str], root: str | None = None)
 
 def with_hour_parts(lines: DataFrame, delivered_col: str = "delivered_at") -> DataFrame:
     """Add zero-padded UTC ``year``, ``month``, ``day`` and ``hour`` of delivery."""
-    d = F.col(delivered_col)
-    return lines.withColumns({"year": F.date_format(d, "yyyy"), "month": F.date_format(d, "MM"),
-                              "day": F.date_format(d, "dd"), "hour": F.date_format(d, "HH")})
+    day = utc_date(delivered_col)
+    pad = lambda c: F.lpad(c.cast("string"), 2, "0")
+    return lines.withColumns({"year": F.year(day).cast("string"), "month": pad(F.month(day)),
+                              "day": pad(F.dayofmonth(day)), "hour": pad(utc_hour(delivered_col))})
 
 
 def land_bronze(lines: DataFrame, root: str, line_col: str = "line", delivered_col: str = "delivered_at",
@@ -141,7 +143,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_retention(delivered: DataFrame, as_of_date, retention_days: int = 7) -> DataFrame:
     """Rows and files per delivery day, with ``expired = day < as_of_date - retention_days``."""
-    day = F.to_date("delivered_at")
+    day = utc_date("delivered_at")
     cutoff = F.date_sub(date_lit(as_of_date), retention_days)
     return (delivered.groupBy(day.alias("delivery_date"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("object_key").alias("objects"))
@@ -151,7 +153,7 @@ def bronze_retention(delivered: DataFrame, as_of_date, retention_days: int = 7)
 def retained(delivered: DataFrame, as_of_date, retention_days: int = 7) -> DataFrame:
     """The rows of delivery days that have not expired."""
     cutoff = F.date_sub(date_lit(as_of_date), retention_days)
-    return delivered.where(F.to_date("delivered_at") >= cutoff)
+    return delivered.where(utc_date("delivered_at") >= cutoff)
 
 
 def register_bronze_table(spark: SparkSession, table: str, root: str) -> None:
