@@ -27,3 +27,19 @@ def test_no_python_evaluation_in_reports(spark, tables):
                    jobs.power_describe, jobs.rejected_readings, jobs.group_daily_rollup):
         p = plan(report(spark, tables["sf0.01"]))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, report.__name__
+
+
+def test_reports_over_silver_use_its_layout(spark, tables, scratch_dir):
+    from triphase.plans import gold, load, reports
+    from triphase.schemas import READING_FIELDS
+    from triphase.session import read_table
+    from triphase.sources import bronze, encode
+    raw = read_table(spark, tables["odd"], "meter_readings")
+    lines = encode.encode_json(raw, ["delivered_at", "object_key", "line_no"], READING_FIELDS)
+    bronze.land_bronze(lines, f"{scratch_dir}/bronze", order=["object_key", "line_no"])
+    load.silver_backfill(spark, f"{scratch_dir}/bronze", "silver_layout", f"{scratch_dir}/silver", "2024-03-21T00:00:00Z")
+    silver = spark.table("silver_layout")
+    daily = plan(gold.daily_device_summary(silver))
+    assert "Exchange" not in daily, "device x date aggregation reuses the device buckets"
+    today = plan(reports.hourly_today(gold.hourly_energy(silver), "2024-03-10T12:30:00Z"))
+    assert "PartitionFilters: [isnotnull(measured_date" in today and "2024-03-10" in today
