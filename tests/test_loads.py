@@ -6,7 +6,6 @@ import json
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from triphase.plans import load
 from triphase.sources.bronze import hour_folder

@@ -1,9 +1,7 @@
 """Streams over small files: running totals across batches and restarts, landing without loss."""
 
 import datetime as dt
-import math
 
-from pyspark.sql import functions as F
 
 from triphase.sources.bronze import read_landed
 from triphase.streaming.landing import stream_land_bronze
