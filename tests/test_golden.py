@@ -195,3 +195,22 @@ def test_results_do_not_depend_on_the_session_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert in_utc == elsewhere
+
+
+def test_row_classes_agree_with_rejected_counts(spark, tables, scratch_dir):
+    from triphase.functions.timeparse import hour_start
+    from triphase.operators import quality
+    from triphase.session import read_table
+    raw = read_table(spark, tables["odd"], "meter_readings")
+    classified = quality.classify_readings(raw)
+    assert classified.count() == raw.count()
+    per_hour = (classified.groupBy(hour_start("delivered_at").alias("hour_start"))
+                .pivot("reject_class", quality.REJECT_CLASSES).count().na.fill(0))
+    counts = {r["hour_start"]: r for r in quality.rejected_readings(raw).collect()}
+    for r in per_hour.collect():
+        assert all(r[c] == counts[r["hour_start"]][c] for c in quality.REJECT_CLASSES), r
+    quality.write_quarantine(classified, f"{scratch_dir}/quarantine")
+    back = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert back.count() == classified.where("reject_class != 'kept'").count()
+    kept = classified.where("reject_class = 'kept'").count()
+    assert kept == cleaning.clean_readings(raw, []).count()

@@ -230,9 +230,12 @@ def dedup_readings(spark, tables_dir):
 
 # ---- quality ----------------------------------------------------------------------
 
-def rejected_readings(spark, tables_dir):
-    """Dropped raw readings per delivery hour, by reason."""
-    return quality.rejected_readings(_raw(spark, tables_dir))
+def rejected_readings(spark, tables_dir, quarantine: str | None = None):
+    """Dropped raw readings per delivery hour, by reason; ``quarantine`` also keeps the dropped rows."""
+    raw = _raw(spark, tables_dir)
+    if quarantine:
+        quality.write_quarantine(quality.classify_readings(raw), quarantine)
+    return quality.rejected_readings(raw)
 
 
 def conflicting_duplicates(spark, tables_dir):

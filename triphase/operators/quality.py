@@ -51,6 +51,40 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
                     F.coalesce("kept", F.lit(0).cast("bigint")).alias("kept")))
 
 
+REJECT_CLASSES = ["null_device", "null_time", "bad_time", "duplicate", "kept"]
+
+
+def classify_readings(raw: DataFrame) -> DataFrame:
+    """Every raw row with ``reject_class``: null_device, null_time, bad_time, duplicate or kept.
+
+    Exactly one row per valid key is kept: the first by delivery order, and of
+    full repeats of that row the one read first. Each row gets an id from its
+    position in its input partition; the smallest (file, line, id) per key is
+    found by an aggregate with a map-side partial and joined back, so no
+    window ever holds all copies of a key (adaptive execution splits a hot
+    key's share of the join).
+    """
+    inst = parse_instant("measured_at")
+    rows = raw.withColumns({"_instant": inst, "_row": F.monotonically_increasing_id()})
+    valid = F.col("device_id").isNotNull() & F.col("_instant").isNotNull()
+    ordering = F.struct(*DELIVERY_ORDER, "_row")
+    first = (rows.where(valid).groupBy("device_id", "_instant")
+             .agg(F.min(ordering).alias("_first")))
+    tagged = rows.join(first, ["device_id", "_instant"], "left")
+    cls = (F.when(F.col("device_id").isNull(), F.lit("null_device"))
+           .when(F.col("measured_at").isNull(), F.lit("null_time"))
+           .when(F.col("_instant").isNull(), F.lit("bad_time"))
+           .when(ordering == F.col("_first"), F.lit("kept"))
+           .otherwise(F.lit("duplicate")))
+    return tagged.select(*raw.columns, cls.alias("reject_class"))
+
+
+def write_quarantine(classified: DataFrame, path: str) -> None:
+    """Append the dropped rows, partitioned by their class, as Parquet under ``path``."""
+    (classified.where(F.col("reject_class") != "kept")
+     .write.mode("append").partitionBy("reject_class").parquet(path))
+
+
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """Keys sent more than once: copies, time spellings, whether copies differ, kept and last power.
 
