@@ -1,4 +1,4 @@
-"""The run clock. Jobs never read the wall clock; ``as_of`` is passed in."""
+"""The run clock. Batch jobs never read the wall clock; ``as_of`` is passed in."""
 
 from __future__ import annotations
 
