@@ -1,5 +1,7 @@
 """Every table report against its reference SQL, on a clean and on an odd copy of the tables."""
 
+import os
+
 import pytest
 
 from tests.oracle import assert_same
@@ -59,7 +61,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+SCALES = os.environ.get("TRIPHASE_TEST_SCALES", "sf0.01,odd").split(",")
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("report,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql(spark, tables, scale, report, sql, ordered):
     assert_same(report(spark, tables[scale]), tables[scale], sql, ordered=ordered)
