@@ -109,3 +109,32 @@ def test_file_order_decides_between_copies(spark, scratch_dir):
     write_gz(root, dt.datetime(2024, 1, 15, 10), "a.gz", lines)
     load.bronze_to_silver(spark, root, t, loc, AS_OF)
     assert spark.table(t).select("threephase_active_power").first()[0] == 0.0
+
+
+def test_expiry_drops_old_days_from_the_catalog_only(spark, scratch_dir):
+    from triphase.sources.bronze import expire_bronze, land_bronze, read_landed, register_bronze_table
+    root = f"{scratch_dir}/bronze"
+    schema = "delivered_at timestamp, line string"
+    lines = [(dt.datetime(2024, 3, d, 10), f'{{"n": {d}}}') for d in (1, 10, 14, 15)]
+    land_bronze(spark.createDataFrame(lines, schema), root)
+    register_bronze_table(spark, "bronze_expiry", root)
+    dropped = expire_bronze(spark, "bronze_expiry", "2024-03-21", 7)
+    assert sorted(dropped) == ["year=2024/month=03/day=01/hour=10", "year=2024/month=03/day=10/hour=10"]
+    left = sorted(r["day"] for r in spark.table("bronze_expiry").select("day").collect())
+    assert left == ["14", "15"]
+    assert read_landed(spark, root).count() == 4, "files stay for the storage lifecycle rule"
+
+
+def test_gold_views_replace_and_drop(spark, tables):
+    from triphase.operators.cleaning import clean_readings
+    from triphase.plans import gold
+    from triphase.session import read_table
+    silver = clean_readings(read_table(spark, tables["odd"], "meter_readings"), gold.DAILY_COLUMNS)
+    views = gold.register_gold_views(spark, silver, prefix="t_")
+    gold.register_gold_views(spark, silver, prefix="t_")
+    dates = spark.table("t_daily_device_summary").select("measured_date").distinct().count()
+    assert spark.table("t_fleet_daily_rollup").count() == dates
+    counts = {r["view_name"]: r["row_count"] for r in gold.gold_view_counts(spark, views).collect()}
+    assert counts["t_hourly_energy"] == gold.hourly_energy(silver).count()
+    gold.drop_gold_views(spark, prefix="t_")
+    assert not any(spark.catalog.tableExists(v) for v in views)
