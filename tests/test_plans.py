@@ -43,3 +43,26 @@ def test_reports_over_silver_use_its_layout(spark, tables, scratch_dir):
     assert "Exchange" not in daily, "device x date aggregation reuses the device buckets"
     today = plan(reports.hourly_today(gold.hourly_energy(silver), "2024-03-10T12:30:00Z"))
     assert "PartitionFilters: [isnotnull(measured_date" in today and "2024-03-10" in today
+
+
+def test_catalog_views_match_the_dataframe_summaries(spark, tables, scratch_dir):
+    from tests.oracle import spark_rows
+    from triphase.plans import gold, load
+    from triphase.schemas import READING_FIELDS
+    from triphase.session import read_table
+    from triphase.sources import bronze, encode
+    raw = read_table(spark, tables["odd"], "meter_readings")
+    lines = encode.encode_json(raw, ["delivered_at", "object_key", "line_no"], READING_FIELDS)
+    bronze.land_bronze(lines, f"{scratch_dir}/bronze", order=["object_key", "line_no"])
+    load.silver_backfill(spark, f"{scratch_dir}/bronze", "silver_views", f"{scratch_dir}/silver", "2024-03-21T00:00:00Z")
+    silver = spark.table("silver_views")
+    views = gold.publish_gold_views(spark, "silver_views", "gold_test")
+    gold.publish_gold_views(spark, "silver_views", "gold_test")
+    frames = [gold.hourly_energy(silver), gold.daily_device_summary(silver),
+              gold.fleet_daily_rollup(gold.daily_device_summary(silver))]
+    for view, frame in zip(views, frames):
+        assert spark.table(view).columns == frame.columns
+        key = lambda r: str(r)
+        assert sorted(spark_rows(spark.table(view)), key=key) == sorted(spark_rows(frame), key=key)
+    gold.drop_published_views(spark, "gold_test")
+    assert not any(spark.catalog.tableExists(v) for v in views)

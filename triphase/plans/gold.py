@@ -97,6 +97,47 @@ def drop_gold_views(spark: SparkSession, prefix: str = "") -> None:
         spark.catalog.dropTempView(prefix + name)
 
 
+def publish_gold_views(spark: SparkSession, silver_table: str, database: str = "gold",
+                       sample_seconds: int = 60) -> list[str]:
+    """Create or replace the three summaries as catalog views over a Silver table, base views first.
+
+    Catalog views outlive the session that made them, so analysts can query
+    them with SQL. Their hours and dates are taken from epoch seconds, as in
+    the DataFrame versions, so they do not depend on the reader's session
+    time zone.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    hourly, daily, fleet = (f"{database}.{HOURLY_VIEW}", f"{database}.{DAILY_VIEW}", f"{database}.{FLEET_VIEW}")
+    hour = "CAST(pmod(floor(unix_seconds(measured_at) / 3600), 24) AS INT)"
+    divisor = 3_600_000.0 / sample_seconds
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {hourly} AS
+        SELECT device_id, measured_date, {hour} AS hour_of_day,
+               avg({POWER}) AS avg_active_power_w, avg({POWER}) / 1000D AS kwh, count(1) AS sample_count
+        FROM {silver_table} WHERE {POWER} IS NOT NULL
+        GROUP BY device_id, measured_date, {hour}""")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {daily} AS
+        SELECT device_id, measured_date, min(voltage_a) AS min_voltage, avg(voltage_a) AS avg_voltage,
+               max(voltage_a) AS max_voltage, max({POWER}) AS peak_power_w,
+               sum({POWER}) / {divisor!r}D AS total_kwh, count(1) AS measurement_count,
+               avg(power_factor_a) AS avg_power_factor
+        FROM {silver_table} WHERE {POWER} IS NOT NULL AND voltage_a IS NOT NULL
+        GROUP BY device_id, measured_date""")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {fleet} AS
+        SELECT measured_date, count(1) AS device_count, sum(total_kwh) AS fleet_total_kwh,
+               avg(peak_power_w) AS fleet_avg_power_w, max(peak_power_w) AS fleet_peak_power_w
+        FROM {daily} GROUP BY measured_date""")
+    return [hourly, daily, fleet]
+
+
+def drop_published_views(spark: SparkSession, database: str = "gold") -> None:
+    """Drop the catalog views, the derived one before the base views it reads."""
+    for name in (FLEET_VIEW, DAILY_VIEW, HOURLY_VIEW):
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+
+
 def gold_view_counts(spark: SparkSession, views: list[str]) -> DataFrame:
     """One row per view: its name and the rows it returns."""
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("row_count"))
