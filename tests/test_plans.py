@@ -66,3 +66,15 @@ def test_catalog_views_match_the_dataframe_summaries(spark, tables, scratch_dir)
         assert sorted(spark_rows(spark.table(view)), key=key) == sorted(spark_rows(frame), key=key)
     gold.drop_published_views(spark, "gold_test")
     assert not any(spark.catalog.tableExists(v) for v in views)
+
+
+def test_backfill_range_prunes_hour_folders(spark, scratch_dir):
+    import datetime as dt
+    from triphase.sources.bronze import land_bronze, read_bronze_hours
+    root = f"{scratch_dir}/bronze"
+    lines = [(dt.datetime(2024, 1, d, 10), "{}") for d in range(1, 6)]
+    land_bronze(spark.createDataFrame(lines, "delivered_at timestamp, line string"), root)
+    df = read_bronze_hours(spark, root, "2024-01-02T00:00:00Z", "2024-01-03T23:00:00Z")
+    p = plan(df)
+    assert "PartitionFilters: [" in p and "year" in p[p.index("PartitionFilters"):].split("]")[0]
+    assert df.count() == 2

@@ -36,6 +36,15 @@ def clean_bronze(raw: DataFrame, as_of) -> DataFrame:
     return derive_load_columns(clean.drop("measured_date"), as_of)
 
 
+def load_raw(spark: SparkSession, raw: DataFrame, hours: int, table: str, as_of) -> LoadResult:
+    """Clean raw Bronze rows and merge them into Silver, counting rows read and kept on the way."""
+    raw_obs, kept_obs = Observation("bronze_rows"), Observation("silver_candidates")
+    raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
+    batch = clean_bronze(raw, as_of).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
+    dates = merge_new(spark, batch, table)
+    return LoadResult(hours, raw_obs.get.get("rows", 0), kept_obs.get.get("rows", 0), dates or 0)
+
+
 def load_paths(spark: SparkSession, paths: list[str], root: str, table: str, location: str,
                as_of) -> LoadResult:
     """Load the given hour folders into Silver (created first if absent)."""
@@ -43,11 +52,7 @@ def load_paths(spark: SparkSession, paths: list[str], root: str, table: str, loc
     if not paths:
         log.info("no delivery-hour folders to read; Silver left as it is")
         return LoadResult(0, 0, 0, 0)
-    raw_obs, kept_obs = Observation("bronze_rows"), Observation("silver_candidates")
-    raw = bronze.read_bronze(spark, paths, root).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    batch = clean_bronze(raw, as_of).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
-    dates = merge_new(spark, batch, table)
-    result = LoadResult(len(paths), raw_obs.get.get("rows", 0), kept_obs.get.get("rows", 0), dates or 0)
+    result = load_raw(spark, bronze.read_bronze(spark, paths, root), len(paths), table, as_of)
     log.info("read %d rows from %d hour folders; %d rows after cleaning and dedup; %d dates touched",
              result.rows_read, result.hours_read, result.rows_kept, result.dates_touched)
     return result
@@ -67,5 +72,13 @@ def silver_backfill(spark: SparkSession, bronze_root: str, table: str, location:
 
     Only keys Silver does not hold are added, so rerunning adds nothing.
     """
-    paths = bronze.all_hour_paths(spark, bronze_root, from_hour, to_hour)
-    return load_paths(spark, paths, bronze_root, table, location, as_of)
+    ensure_silver_table(spark, table, location)
+    hours = len(bronze.all_hour_paths(spark, bronze_root, from_hour, to_hour))
+    if not hours:
+        log.info("no delivery-hour folders in the range; Silver left as it is")
+        return LoadResult(0, 0, 0, 0)
+    raw = bronze.read_bronze_hours(spark, bronze_root, from_hour, to_hour)
+    result = load_raw(spark, raw, hours, table, as_of)
+    log.info("backfill read %d rows from %d hour folders; %d rows after cleaning and dedup",
+             result.rows_read, result.hours_read, result.rows_kept)
+    return result

@@ -111,6 +111,33 @@ def read_bronze(spark: SparkSession, paths: list[str], root: str | None = None)
                      F.monotonically_increasing_id().alias("_source_pos"))
 
 
+def _hour_key(hour: dt.datetime) -> int:
+    return ((hour.year * 100 + hour.month) * 100 + hour.day) * 100 + hour.hour
+
+
+def read_bronze_hours(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Read every hour folder under ``root`` in [first, last] (default all) with the fixed schema.
+
+    The root is listed once and the hour range is a filter on the folder
+    columns, which Spark turns into partition pruning, so no per-folder path
+    list is built on the driver.
+    """
+    if not path_exists(spark, root):
+        return empty_bronze(spark)
+    df = (spark.read.schema(BRONZE_READING).option("mode", "PERMISSIVE")
+          .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+          .option("basePath", root).json(root))
+    key = ((F.col("year") * 100 + F.col("month")) * 100 + F.col("day")) * 100 + F.col("hour")
+    if first is not None:
+        df = df.where(key >= F.lit(_hour_key(utc_datetime(first))))
+    if last is not None:
+        df = df.where(key <= F.lit(_hour_key(utc_datetime(last))))
+    return df.select(*BRONZE_READING.fieldNames(),
+                     F.col("_metadata.file_path").alias("_source_file"),
+                     F.col("_metadata.file_block_start").alias("_source_block"),
+                     F.monotonically_increasing_id().alias("_source_pos"))
+
+
 def with_hour_parts(lines: DataFrame, delivered_col: str = "delivered_at") -> DataFrame:
     """Add zero-padded UTC ``year``, ``month``, ``day`` and ``hour`` of delivery."""
     day = utc_date(delivered_col)
