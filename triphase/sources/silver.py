@@ -34,12 +34,14 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
-def ensure_silver_table(spark: SparkSession, table: str, location: str) -> None:
+def ensure_silver_table(spark: SparkSession, table: str, location: str,
+                        buckets: int = SILVER_BUCKETS) -> None:
     """Create Silver if absent, over ``location``, and attach partitions already on disk.
 
     A new session's catalog knows no partitions of a table created over
     existing files; without recovering them the table would look empty and
-    the merge would insert every key again.
+    the merge would insert every key again. ``buckets`` (8 by default) should
+    grow with the data so that one bucket of one date stays a few hundred MB.
     """
     _mkdirs(spark, location)
     db = table.rsplit(".", 1)[0] if "." in table else None
@@ -49,7 +51,7 @@ def ensure_silver_table(spark: SparkSession, table: str, location: str) -> None:
         CREATE TABLE IF NOT EXISTS {table} ({silver_ddl()})
         USING parquet
         PARTITIONED BY (measured_date)
-        CLUSTERED BY (device_id) INTO {SILVER_BUCKETS} BUCKETS
+        CLUSTERED BY (device_id) INTO {buckets} BUCKETS
         LOCATION '{location}'
         OPTIONS (compression 'zstd')""")
     spark.catalog.recoverPartitions(table)
@@ -59,6 +61,14 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """The table's bucket count, from the catalog."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row[0] == "Num Buckets":
+            return int(row[1])
+    return SILVER_BUCKETS
+
+
 def merge_new(spark: SparkSession, batch: DataFrame, table: str) -> int | None:
     """Append the batch rows whose key is not yet in ``table``; returns the dates touched.
 
@@ -80,7 +90,7 @@ def merge_new(spark: SparkSession, batch: DataFrame, table: str) -> int | None:
         if len(dates) <= MAX_PRUNED_DATES:
             target = target.where(F.col("measured_date").isin(dates))
         new = batch.join(target, ["measured_date", "device_id", "measured_at"], "left_anti")
-        bucket = F.pmod(F.hash("device_id"), F.lit(SILVER_BUCKETS))
+        bucket = F.pmod(F.hash("device_id"), F.lit(table_buckets(spark, table)))
         new = new.withColumn("_bucket", bucket).hint("rebalance", "measured_date", "_bucket")
         new.select(*table_columns(spark, table)).write.insertInto(table)
         spark.catalog.refreshTable(table)
