@@ -161,19 +161,32 @@ def bronze_read_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("object_key", "line_no", *[F.col(f"r.{f}").alias(f) for f in READING_FIELDS])
 
 
-def bronze_line_rejects(lines: DataFrame) -> DataFrame:
-    """Per delivery hour of raw lines: lines, blank, unreadable, no_key, bad_time, usable."""
+LINE_CLASSES = ["blank", "unreadable", "no_key", "bad_time", "usable"]
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Each raw line with ``line_class``: blank, unreadable, no_key, bad_time or usable.
+
+    One CASE expression tests the classes in order, so each test runs once
+    per line; the extra parse that tells a cut-short line from an object
+    whose fields all failed runs only for lines whose fields are all NULL.
+    """
     parsed = parse_lines(lines)
-    blank = F.col("line").rlike(BLANK_LINE)
     not_object = F.from_json(F.col("line"), "map<string,string>").isNull()
-    unreadable = ~blank & F.col(f"r.{CORRUPT}").isNotNull() & _all_fields_null() & not_object
-    no_key = ~blank & ~unreadable & (F.col("r.device_id").isNull() | F.col("r.measured_at").isNull())
-    bad_time = ~blank & ~unreadable & ~no_key & ~is_instant(F.col("r.measured_at"))
-    usable = ~blank & ~unreadable & ~no_key & ~bad_time
-    return (parsed.groupBy(hour_start("delivered_at").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("lines"), _count_if(blank, "blank"),
-                 _count_if(unreadable, "unreadable"), _count_if(no_key, "no_key"),
-                 _count_if(bad_time, "bad_time"), _count_if(usable, "usable")))
+    cls = (F.when(F.col("line").rlike(BLANK_LINE), F.lit("blank"))
+           .when(F.col(f"r.{CORRUPT}").isNotNull() & _all_fields_null() & not_object, F.lit("unreadable"))
+           .when(F.col("r.device_id").isNull() | F.col("r.measured_at").isNull(), F.lit("no_key"))
+           .when(~is_instant(F.col("r.measured_at")), F.lit("bad_time"))
+           .otherwise(F.lit("usable")))
+    return parsed.select(*lines.columns, cls.alias("line_class"))
+
+
+def bronze_line_rejects(lines: DataFrame) -> DataFrame:
+    """Per delivery hour of raw lines: lines, blank, unreadable, no_key, bad_time, usable."""
+    classified = classify_lines(lines)
+    c = F.col("line_class")
+    return (classified.groupBy(hour_start("delivered_at").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("lines"), *[_count_if(c == k, k) for k in LINE_CLASSES]))
 
 
 # ---- reference SQL (DuckDB), for tests ------------------------------------
