@@ -58,6 +58,7 @@ CASES = [
     (jobs.top_device_days, reports.TOP_DEVICE_DAYS_SQL, True),
     (jobs.hourly_preview, reports.HOURLY_PREVIEW_SQL, True),
     (jobs.operating_envelope, electrical.OPERATING_ENVELOPE_SQL, False),
+    (jobs.heartbeat_completeness, devices.HEARTBEAT_COMPLETENESS_SQL, False),
 ]
 
 

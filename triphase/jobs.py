@@ -351,6 +351,11 @@ def device_uptime(spark, tables_dir):
     return devices.device_uptime(_table(spark, tables_dir, "heartbeats"))
 
 
+def heartbeat_completeness(spark, tables_dir, step_seconds: int = 300):
+    """Heartbeat slots filled per device and day."""
+    return devices.heartbeat_completeness(_table(spark, tables_dir, "heartbeats"), step_seconds)
+
+
 def group_daily_rollup(spark, tables_dir):
     """Daily energy and devices per registry group."""
     return devices.group_daily_rollup(_clean(spark, tables_dir, [gold.POWER, "voltage_a"]),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triphase.functions.timeparse import utc_date
 from triphase.plans.gold import POWER
 from triphase.schemas import DEVICE_DEFAULTS, DEVICE_REGISTRY_DDL, DEVICE_TITLE_PREFIX
 
@@ -80,6 +81,25 @@ def device_uptime(heartbeats: DataFrame) -> DataFrame:
     return heartbeats.select("device_id", "measure_datetime", "bringup_at", uptime.alias("uptime_seconds"))
 
 
+def heartbeat_completeness(heartbeats: DataFrame, step_seconds: int = 300) -> DataFrame:
+    """Per device and UTC day: heartbeat slots between the first and last heartbeat, and slots filled.
+
+    Devices sync on a fixed grid (300 s by default). Each heartbeat falls in
+    the slot of its time truncated to the step; repeated heartbeats fill one
+    slot once. ``expected`` counts slots from the first to the last, both
+    included. One grouped aggregate with a map-side partial.
+    """
+    step = F.lit(step_seconds * 1_000_000)
+    slot = F.timestamp_micros(F.floor(F.unix_micros("measure_datetime") / step) * step)
+    per = (heartbeats.select("device_id", utc_date("measure_datetime").alias("heartbeat_date"), slot.alias("slot"))
+           .groupBy("device_id", "heartbeat_date")
+           .agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"),
+                F.count_distinct("slot").alias("received")))
+    expected = ((F.unix_seconds("last_slot") - F.unix_seconds("first_slot")) / step_seconds).cast("bigint") + 1
+    return per.select("device_id", "heartbeat_date", "first_slot", "last_slot", expected.alias("expected"),
+                      "received", (F.col("received") / expected).alias("completeness"))
+
+
 def group_daily_rollup(silver: DataFrame, devices: DataFrame, sample_seconds: int = 60) -> DataFrame:
     """Daily energy and reporting devices per registry group.
 
@@ -129,3 +149,14 @@ FROM (SELECT device_id, measured_date, sum(threephase_active_power) / 60000e0 AS
 LEFT JOIN (SELECT id, nullif(lower(regexp_replace("group", '^\\s+|\\s+$', '', 'g')), '') AS group_name
            FROM meter_devices) g ON d.device_id = g.id
 GROUP BY ALL""")
+
+
+HEARTBEAT_COMPLETENESS_SQL = """
+SELECT device_id, heartbeat_date, first_slot, last_slot, expected, received, received / expected AS completeness
+FROM (SELECT device_id, CAST(t AS DATE) AS heartbeat_date, min(slot) AS first_slot, max(slot) AS last_slot,
+             CAST((epoch(max(slot)) - epoch(min(slot))) / 300 AS BIGINT) + 1 AS expected,
+             count(DISTINCT slot) AS received
+      FROM (SELECT device_id, measure_datetime AT TIME ZONE 'UTC' AS t,
+                   make_timestamp(CAST(floor(epoch_us(measure_datetime) / 300000000) * 300000000 AS BIGINT)) AS slot
+            FROM heartbeats)
+      GROUP BY ALL)"""
