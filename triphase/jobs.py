@@ -20,7 +20,7 @@ from triphase.functions.timeparse import hour_start, parse_instant
 from triphase.operators import cleaning, devices, electrical, quality
 from triphase.plans import gold, reports
 from triphase.schemas import READING_FIELDS
-from triphase.session import new_run_dir, read_table, use_utc
+from triphase.session import new_run_dir, read_table, read_table_stream, use_utc
 from triphase.sources import bronze, encode
 
 READINGS = "meter_readings"
@@ -403,9 +403,7 @@ def stream_running_power(spark, tables_dir, out: str | None = None, checkpoint:
     from triphase.streaming.running import latest_running_power, start_running_power
 
     use_utc(spark)
-    schema = _raw(spark, tables_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", f"{READINGS}.parquet")
-              .parquet(tables_dir))
+    stream = read_table_stream(spark, tables_dir, READINGS, _raw(spark, tables_dir).schema)
     run = new_run_dir(spark, "running-power")
     out, checkpoint = out or f"{run}/out", checkpoint or f"{run}/checkpoint"
     q = start_running_power(stream, out, checkpoint)

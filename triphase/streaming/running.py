@@ -37,7 +37,12 @@ def start_running_power(readings_stream: DataFrame, out: str, checkpoint: str,
 
 
 def latest_running_power(spark: SparkSession, out: str) -> DataFrame:
-    """The running row of the latest micro-batch written to ``out``."""
+    """The running row of the latest micro-batch written to ``out`` (zero readings if none ran)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(out)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([(0, None, None)],
+                                     "readings bigint, total_power_w double, mean_power_w double")
     saved = spark.read.parquet(out)
     return (saved.orderBy(F.desc("batch_id")).limit(1)
             .select("readings", "total_power_w", "mean_power_w"))
