@@ -88,3 +88,42 @@ def test_second_load_of_the_same_rows_adds_nothing(spark, tables):
     twice = cleaning.clean_readings(raw.unionByName(raw), PAYLOAD_FIELDS)
     assert once.count() == twice.count() == once.select("device_id", "measured_at").distinct().count()
     assert once.exceptAll(twice).count() == 0
+
+
+def python_instant(text):
+    """The ISO-8601 rule in plain Python: date-time, optional 1-6 digit fraction, optional Z or +hh:mm."""
+    import re
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
+    frac = int((m.group(7) or ".0")[1:].ljust(6, "0"))
+    try:
+        t = dt.datetime(y, mo, d, h, mi, s, frac)
+    except ValueError:
+        return None
+    zone = m.group(8)
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        if hours > 18 or minutes > 59:
+            return None
+        t -= sign * dt.timedelta(hours=hours, minutes=minutes)
+    return t
+
+
+time_text = st.builds(
+    lambda y, mo, d, h, mi, s, frac, zone, sep: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    st.integers(1970, 2100), st.integers(0, 13), st.integers(0, 32), st.integers(0, 24), st.integers(0, 60),
+    st.integers(0, 60), st.sampled_from(["", ".5", ".123456", ".1234567", "."]),
+    st.sampled_from(["", "Z", "+00:00", "-03:00", "+05:30", "+0300", " UTC", "-12:45"]),
+    st.sampled_from(["T", " ", "t"]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(time_text, st.text(max_size=12)), min_size=1, max_size=40))
+def test_time_parsing_follows_the_iso_rule(spark, texts):
+    from triphase.functions.timeparse import parse_instant
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_instant("t")).collect()]
+    assert got == [python_instant(t) for t in texts], list(zip(texts, got))
