@@ -214,3 +214,10 @@ def test_row_classes_agree_with_rejected_counts(spark, tables, scratch_dir):
     assert back.count() == classified.where("reject_class != 'kept'").count()
     kept = classified.where("reject_class = 'kept'").count()
     assert kept == cleaning.clean_readings(raw, []).count()
+
+
+def test_reading_schema_stays_fixed():
+    from triphase.operators import quality
+    from triphase.schemas import BRONZE_READING, READING_FIELDS
+    assert BRONZE_READING.fieldNames() == READING_FIELDS and len(READING_FIELDS) == 37
+    assert quality.BRONZE_WITH_CORRUPT.fieldNames() == READING_FIELDS + ["_corrupt_record"]

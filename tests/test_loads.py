@@ -138,3 +138,14 @@ def test_gold_views_replace_and_drop(spark, tables):
     assert counts["t_hourly_energy"] == gold.hourly_energy(silver).count()
     gold.drop_gold_views(spark, prefix="t_")
     assert not any(spark.catalog.tableExists(v) for v in views)
+
+
+def test_wrong_typed_field_is_null_and_the_row_stays(spark, scratch_dir):
+    from triphase.sources.bronze import read_bronze
+    root = f"{scratch_dir}/bronze"
+    hour = dt.datetime(2024, 1, 15, 10)
+    # Made-up raw lines: a number sent as text, then a line cut short.
+    write_gz(root, hour, "a.gz", ['{"device_id": 1, "measured_at": "2024-01-15T10:00:00Z", "voltage_a": "220.5", '
+                                  '"voltage_b": 221.0}', '{"device_i'])
+    got = read_bronze(spark, [hour_folder(root, hour)], root).select("device_id", "voltage_a", "voltage_b").collect()
+    assert [tuple(r) for r in got] == [(1, None, 221.0), (None, None, None)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triphase.functions.timeparse import hour_start, is_instant, parse_instant, seconds_between
 from triphase.operators.cleaning import DELIVERY_ORDER, first_per_key
@@ -132,7 +133,7 @@ def delivery_lag_report(raw: DataFrame, late_after_s: float = 3600.0) -> DataFra
 
 BLANK_LINE = r"^\s*$"
 CORRUPT = "_corrupt_record"
-BRONZE_WITH_CORRUPT = BRONZE_READING.add(CORRUPT, "string")
+BRONZE_WITH_CORRUPT = T.StructType(BRONZE_READING.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
