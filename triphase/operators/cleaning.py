@@ -49,23 +49,34 @@ def valid_readings(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
             .where(F.col("device_id").isNotNull() & F.col("measured_at").isNotNull()))
 
 
+def keyed_readings(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Raw rows with a device id: ``device_id``, the parsed ``measured_at`` (NULL if it does not parse) and ``columns``."""
+    extra = [c for c in columns if c not in KEY]
+    return (raw.select("device_id", parse_instant("measured_at").alias("measured_at"), *extra)
+            .where(F.col("device_id").isNotNull()))
+
+
 def first_per_key(valid: DataFrame, payload: Sequence[str], order: Sequence[str] = DELIVERY_ORDER,
                   copies: bool = False, last: Sequence[str] = ()) -> DataFrame:
     """One row per key: ``payload`` of the first row by ``order``.
 
     ``copies`` adds the number of rows of the key; ``last`` adds, as
-    ``last_<name>``, those columns of the last row by ``order``.
+    ``last_<name>``, those columns of the last row by ``order``. Rows whose
+    time is NULL fall into one group per device, which is dropped after the
+    aggregate; dropping them there, and not before, keeps the time parse to
+    one evaluation per row (a filter before it would be pushed below the
+    projection and parse the text a second time).
     """
     payload = [c for c in payload if c not in KEY]
     ordering = F.struct(*order)
-    aggs: list[Column] = []
+    aggs: list[Column] = [F.count("measured_at").alias("_timed")]
     if payload:
         aggs.append(F.min_by(F.struct(*payload), ordering).alias("_first"))
     if last:
         aggs.append(F.max_by(F.struct(*last), ordering).alias("_last"))
-    if copies or not aggs:
+    if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    grouped = valid.groupBy(*KEY).agg(*aggs)
+    grouped = valid.groupBy(*KEY).agg(*aggs).where(F.col("_timed") > 0)
     out = [*KEY] + [F.col(f"_first.{c}").alias(c) for c in payload]
     out += [F.col(f"_last.{c}").alias(f"last_{c}") for c in last]
     if copies:
@@ -82,7 +93,7 @@ def clean_readings(raw: DataFrame, columns: Sequence[str] = PAYLOAD_FIELDS,
     """
     columns = [c for c in columns if c not in KEY]
     needed = list(dict.fromkeys([*columns, *order]))
-    kept = first_per_key(valid_readings(raw, needed), columns, order, copies=copies)
+    kept = first_per_key(keyed_readings(raw, needed), columns, order, copies=copies)
     tail = ["copies"] if copies else []
     return kept.select(*KEY, utc_date("measured_at").alias("measured_date"), *columns, *tail)
 
