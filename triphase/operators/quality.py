@@ -26,30 +26,31 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
 
     ``kept`` is the first valid row of its (device, instant) by delivery
     order; of full repeats of that row one is kept and the others are
-    duplicates, like every other valid row of the key.
+    duplicates, like every other valid row of the key. One scan: rows are
+    aggregated per (device, instant, hour) with their class counts - copies
+    of a hot key collapse map-side - and a window over the few groups of a
+    key marks the one holding its first row.
     """
     inst = parse_instant("measured_at")
     base = raw.select(hour_start("delivered_at").alias("hour_start"), "device_id",
                       F.col("measured_at").alias("text"), inst.alias("instant"), *DELIVERY_ORDER)
-    invalid = (base.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("device_id").isNull(), "null_device"),
-        _count_if(F.col("device_id").isNotNull() & F.col("text").isNull(), "null_time"),
-        _count_if(F.col("device_id").isNotNull() & F.col("text").isNotNull() & F.col("instant").isNull(),
-                  "bad_time")))
-    valid = base.where(F.col("device_id").isNotNull() & F.col("instant").isNotNull())
-    per_key_hour = (valid.groupBy("device_id", "instant", "hour_start")
-                    .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*DELIVERY_ORDER)).alias("first")))
+    has_device, has_text = F.col("device_id").isNotNull(), F.col("text").isNotNull()
+    per_group = base.groupBy("device_id", "instant", "hour_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        _count_if(~has_device, "null_device"),
+        _count_if(has_device & ~has_text, "null_time"),
+        _count_if(has_device & has_text & F.col("instant").isNull(), "bad_time"),
+        F.min(F.struct(*DELIVERY_ORDER)).alias("first"))
+    valid = F.col("device_id").isNotNull() & F.col("instant").isNotNull()
     by_key = Window.partitionBy("device_id", "instant")
-    kept = F.when(F.col("first") == F.min("first").over(by_key), F.lit(1)).otherwise(F.lit(0))
-    kept_counts = (per_key_hour.withColumn("kept", kept)
-                   .groupBy("hour_start")
-                   .agg(F.sum("kept").cast("bigint").alias("kept"),
-                        F.sum(F.col("n") - F.col("kept")).cast("bigint").alias("duplicate")))
-    return (invalid.join(kept_counts, "hour_start", "left")
-            .select("hour_start", "rows", "null_device", "null_time", "bad_time",
-                    F.coalesce("duplicate", F.lit(0).cast("bigint")).alias("duplicate"),
-                    F.coalesce("kept", F.lit(0).cast("bigint")).alias("kept")))
+    kept = F.when(valid & (F.col("first") == F.min("first").over(by_key)), F.lit(1)).otherwise(F.lit(0))
+    marked = per_group.withColumn("kept", kept).withColumn(
+        "duplicate", F.when(valid, F.col("n") - F.col("kept")).otherwise(F.lit(0)))
+    return (marked.groupBy("hour_start")
+            .agg(*[F.sum(c).cast("bigint").alias(c)
+                   for c in ("n", "null_device", "null_time", "bad_time", "duplicate", "kept")])
+            .select("hour_start", F.col("n").alias("rows"), "null_device", "null_time", "bad_time",
+                    "duplicate", "kept"))
 
 
 REJECT_CLASSES = ["null_device", "null_time", "bad_time", "duplicate", "kept"]
@@ -92,16 +93,19 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     Copies differ when any of mac_address and the 32 measurements differ;
     NULL equals NULL and NaN equals NaN. Comparing the smallest and the
     largest struct of those values per key answers that in one aggregate.
+    Rows whose time does not parse form one group per device, removed by a
+    condition on the aggregate (a count of parsed times), so each time text
+    is parsed once.
     """
     content = F.struct(*[F.col(c) for c in ["mac_address", *MEASUREMENTS]])
     order = F.struct(*DELIVERY_ORDER)
     p = F.col("threephase_active_power")
-    valid = (raw.select("device_id", parse_instant("measured_at").alias("instant"),
-                        F.col("measured_at").alias("text"), content.alias("content"), p.alias("p"),
-                        order.alias("ord"))
-             .where(F.col("device_id").isNotNull() & F.col("instant").isNotNull()))
-    per_key = valid.groupBy("device_id", "instant").agg(
-        F.count(F.lit(1)).alias("copies"),
+    keyed = (raw.where(F.col("device_id").isNotNull())
+             .select("device_id", parse_instant("measured_at").alias("instant"),
+                     F.col("measured_at").alias("text"), content.alias("content"), p.alias("p"),
+                     order.alias("ord")))
+    per_key = keyed.groupBy("device_id", "instant").agg(
+        F.count("instant").alias("copies"),
         F.count_distinct("text").alias("spellings"),
         (F.min("content") != F.max("content")).alias("differing"),
         F.min_by("p", "ord").alias("kept_power"),
@@ -113,22 +117,26 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
 
 def dedup_readings(raw: DataFrame) -> DataFrame:
     """One row per key: copies, the kept row's file and line, its power and phase-A voltage."""
-    from triphase.operators.cleaning import valid_readings
+    from triphase.operators.cleaning import keyed_readings
     payload = ["object_key", "line_no", "threephase_active_power", "voltage_a"]
-    kept = first_per_key(valid_readings(raw, payload), payload, copies=True)
+    kept = first_per_key(keyed_readings(raw, payload), payload, copies=True)
     return kept.select("device_id", "measured_at", "copies", *payload)
 
 
 def delivery_lag_report(raw: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
-    """Per delivery hour over valid rows (repeats included): lag min, mean, max and late rows."""
-    inst = parse_instant("measured_at")
-    lag = seconds_between("delivered_at", inst)
-    return (raw.where(F.col("device_id").isNotNull() & inst.isNotNull())
-            .select(hour_start("delivered_at").alias("hour_start"), lag.alias("lag"))
+    """Per delivery hour over valid rows (repeats included): lag min, mean, max and late rows.
+
+    Invalid rows have a NULL lag, which every aggregate skips; hours with no
+    valid row are dropped by their count, so the time text is parsed once.
+    """
+    lag = seconds_between("delivered_at", parse_instant("measured_at"))
+    lag = F.when(F.col("device_id").isNotNull(), lag)
+    return (raw.select(hour_start("delivered_at").alias("hour_start"), lag.alias("lag"))
             .groupBy("hour_start")
-            .agg(F.count(F.lit(1)).alias("rows"), F.min("lag").alias("min_lag_s"),
+            .agg(F.count("lag").alias("rows"), F.min("lag").alias("min_lag_s"),
                  F.avg("lag").alias("avg_lag_s"), F.max("lag").alias("max_lag_s"),
-                 _count_if(F.col("lag") > late_after_s, "late_rows")))
+                 _count_if(F.col("lag") > late_after_s, "late_rows"))
+            .where(F.col("rows") > 0))
 
 
 BLANK_LINE = r"^\s*$"
