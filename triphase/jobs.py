@@ -44,8 +44,8 @@ def _clean(spark, tables_dir, columns, **kw) -> DataFrame:
 
 
 def _keys(spark, tables_dir, columns=()) -> DataFrame:
-    """Valid reading keys (repeats included) for reports that only need device and instant."""
-    return cleaning.valid_readings(_raw(spark, tables_dir), columns)
+    """Reading keys with a device (repeats included; NULL time where it does not parse)."""
+    return cleaning.keyed_readings(_raw(spark, tables_dir), columns)
 
 
 # ---- Gold --------------------------------------------------------------------

@@ -6,8 +6,11 @@ has a total order so the result is repeatable. Dates come from ``as_of``.
 
 Some reports need only the keys of the readings (device and instant). The
 set of keys is the same before and after deduplication, so those reports
-read the valid rows directly and skip the deduplicating shuffle; they use
+read the raw rows directly and skip the deduplicating shuffle; they use
 only aggregates that repeats cannot change (max, min, distinct counts).
+Their input may hold rows whose time did not parse (NULL ``measured_at``):
+those are left out by the aggregates themselves rather than by a filter in
+front, which Spark would push below the parse and so parse every text twice.
 """
 
 from __future__ import annotations
@@ -80,14 +83,14 @@ def hourly_preview(hourly: DataFrame, limit: int = 20) -> DataFrame:
 
 def silver_row_count(keys: DataFrame) -> DataFrame:
     """Number of readings: distinct (device, instant) keys."""
-    return keys.select("device_id", "measured_at").distinct().agg(
-        F.count(F.lit(1)).alias("silver_rows"))
+    per_key = keys.groupBy("device_id", "measured_at").agg(F.count("measured_at").alias("n"))
+    return per_key.agg(F.count(F.when(F.col("n") > 0, F.lit(1))).alias("silver_rows"))
 
 
 def device_last_seen(keys: DataFrame) -> DataFrame:
     """Latest reading instant per device, ordered by device."""
     return (keys.groupBy("device_id").agg(F.max("measured_at").alias("last_seen"))
-            .orderBy("device_id"))
+            .where(F.col("last_seen").isNotNull()).orderBy("device_id"))
 
 
 def _finite_power() -> F.Column:
@@ -189,7 +192,8 @@ def sample_completeness(keys: DataFrame) -> DataFrame:
                        minute.alias("minute"))
            .groupBy("device_id", "measured_date")
            .agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"),
-                F.count_distinct("minute").alias("received")))
+                F.count_distinct("minute").alias("received"))
+           .where(F.col("received") > 0))
     expected = ((F.unix_seconds("last_minute") - F.unix_seconds("first_minute")) / 60).cast("bigint") + 1
     return per.select("device_id", "measured_date", "first_minute", "last_minute",
                       expected.alias("expected"), "received",
@@ -205,7 +209,8 @@ def time_spine(keys: DataFrame, step_seconds: int = 60, chunk_steps: int = 1440)
     """
     span = (keys.groupBy("device_id")
             .agg(minute_start(F.min("measured_at")).alias("start"),
-                 minute_start(F.max("measured_at")).alias("end")))
+                 minute_start(F.max("measured_at")).alias("end"))
+            .where(F.col("start").isNotNull()))
     steps = ((F.unix_seconds("end") - F.unix_seconds("start")) / step_seconds).cast("bigint")
     chunk = F.lit(chunk_steps).cast("bigint")
     chunks = (span.select("device_id", "start", steps.alias("last_k"))
@@ -228,7 +233,9 @@ def load_history(valid: DataFrame, every_hours: int = 3, limit: int = 10) -> Dat
     ``valid`` holds valid raw rows with ``delivered_at``.
     """
     period = every_hours * 3600
-    first = valid.groupBy("device_id", "measured_at").agg(F.min("delivered_at").alias("first_delivery"))
+    first = (valid.groupBy("device_id", "measured_at")
+             .agg(F.min("delivered_at").alias("first_delivery"), F.count("measured_at").alias("n"))
+             .where(F.col("n") > 0))
     run = F.timestamp_seconds((F.floor(F.unix_seconds("first_delivery") / period) + 1) * period)
     return (first.select(run.alias("committed_at"), utc_date("measured_at").alias("d"))
             .groupBy("committed_at")
@@ -252,8 +259,8 @@ def reconcile_counts(silver_rows: DataFrame, send_log: DataFrame, tolerance: flo
 def silent_devices(keys: DataFrame, devices: DataFrame, as_of, silence_hours: int = 24) -> DataFrame:
     """Registered devices with no reading in [as_of - silence_hours, as_of], with their last reading."""
     now = instant(as_of)
-    last = (keys.where(F.col("measured_at") <= now).groupBy("device_id")
-            .agg(F.max("measured_at").alias("last_seen")))
+    last = (keys.groupBy("device_id")
+            .agg(F.max(F.when(F.col("measured_at") <= now, F.col("measured_at"))).alias("last_seen")))
     since = now - F.expr(f"INTERVAL {int(silence_hours)} HOURS")
     joined = devices.select("id", "title").join(last, devices["id"] == last["device_id"], "left")
     return (joined.where(F.col("last_seen").isNull() | (F.col("last_seen") < since))
