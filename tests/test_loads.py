@@ -6,6 +6,8 @@ import json
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 
 from triphase.plans import load
 from triphase.sources.bronze import hour_folder
@@ -149,3 +151,18 @@ def test_wrong_typed_field_is_null_and_the_row_stays(spark, scratch_dir):
                                   '"voltage_b": 221.0}', '{"device_i'])
     got = read_bronze(spark, [hour_folder(root, hour)], root).select("device_id", "voltage_a", "voltage_b").collect()
     assert [tuple(r) for r in got] == [(1, None, 221.0), (None, None, None)]
+
+
+def test_load_quarantines_what_it_drops(spark, scratch_dir):
+    root, t, loc, q = f"{scratch_dir}/bronze", table_name(), f"{scratch_dir}/silver", f"{scratch_dir}/quarantine"
+    base = dt.datetime(2024, 1, 15, 10, 0, 0)
+    # Made-up raw lines: a good reading, its copy, a reading without a time, a bad time and a cut line.
+    write_gz(root, dt.datetime(2024, 1, 15, 10), "a.gz", [
+        json.dumps(reading(1, base, 1.0)), json.dumps(reading(1, base, 2.0)),
+        json.dumps({"device_id": 2, "voltage_a": 1.0}),
+        json.dumps({"device_id": 3, "measured_at": "not-a-time"}), '{"device_i'])
+    result = load.bronze_to_silver(spark, root, t, loc, AS_OF, quarantine=q)
+    assert result.rows_kept == 1
+    got = {r["reject_class"]: r["n"] for r in spark.read.parquet(q).groupBy("reject_class")
+           .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"duplicate": 1, "null_time": 1, "bad_time": 1, "null_device": 1}

@@ -40,6 +40,7 @@ def main(argv=None) -> None:
         p.add_argument("table")
         p.add_argument("location")
         p.add_argument("--as-of", default=None, help="run time, ISO-8601 (default: now, UTC)")
+        p.add_argument("--quarantine", default=None, help="folder for the rows the load drops")
         if name == "load":
             p.add_argument("--lookback-hours", type=int, default=6)
         else:
@@ -62,10 +63,11 @@ def main(argv=None) -> None:
     if args.command == "report":
         reports()[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.out)
     elif args.command == "load":
-        load.bronze_to_silver(spark, args.bronze_root, args.table, args.location, as_of, args.lookback_hours)
+        load.bronze_to_silver(spark, args.bronze_root, args.table, args.location, as_of, args.lookback_hours,
+                              args.quarantine)
     elif args.command == "backfill":
         load.silver_backfill(spark, args.bronze_root, args.table, args.location, as_of,
-                             args.from_hour, args.to_hour)
+                             args.from_hour, args.to_hour, args.quarantine)
     else:
         stream_bronze_to_silver(spark, args.bronze_root, args.table, args.location, args.checkpoint,
                                 available_now=args.once).awaitTermination()

@@ -56,7 +56,7 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
 REJECT_CLASSES = ["null_device", "null_time", "bad_time", "duplicate", "kept"]
 
 
-def classify_readings(raw: DataFrame) -> DataFrame:
+def classify_readings(raw: DataFrame, order=DELIVERY_ORDER) -> DataFrame:
     """Every raw row with ``reject_class``: null_device, null_time, bad_time, duplicate or kept.
 
     Exactly one row per valid key is kept: the first by delivery order, and of
@@ -69,7 +69,7 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     inst = parse_instant("measured_at")
     rows = raw.withColumns({"_instant": inst, "_row": F.monotonically_increasing_id()})
     valid = F.col("device_id").isNotNull() & F.col("_instant").isNotNull()
-    ordering = F.struct(*DELIVERY_ORDER, "_row")
+    ordering = F.struct(*order, "_row")
     first = (rows.where(valid).groupBy("device_id", "_instant")
              .agg(F.min(ordering).alias("_first")))
     tagged = rows.join(first, ["device_id", "_instant"], "left")

@@ -36,8 +36,21 @@ def clean_bronze(raw: DataFrame, as_of) -> DataFrame:
     return derive_load_columns(clean.drop("measured_date"), as_of)
 
 
-def load_raw(spark: SparkSession, raw: DataFrame, hours: int, table: str, as_of) -> LoadResult:
-    """Clean raw Bronze rows and merge them into Silver, counting rows read and kept on the way."""
+def quarantine_rejects(raw: DataFrame, path: str) -> None:
+    """Append the rows a load drops (no device, no or bad time, later copies), with their class."""
+    from triphase.operators.quality import classify_readings, write_quarantine
+    write_quarantine(classify_readings(raw, bronze.FILE_ORDER), path)
+
+
+def load_raw(spark: SparkSession, raw: DataFrame, hours: int, table: str, as_of,
+             quarantine: str | None = None) -> LoadResult:
+    """Clean raw Bronze rows and merge them into Silver, counting rows read and kept on the way.
+
+    With ``quarantine``, the rows cleaning drops are also appended there,
+    partitioned by why they were dropped.
+    """
+    if quarantine:
+        quarantine_rejects(raw, quarantine)
     raw_obs, kept_obs = Observation("bronze_rows"), Observation("silver_candidates")
     raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     batch = clean_bronze(raw, as_of).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
@@ -46,28 +59,28 @@ def load_raw(spark: SparkSession, raw: DataFrame, hours: int, table: str, as_of)
 
 
 def load_paths(spark: SparkSession, paths: list[str], root: str, table: str, location: str,
-               as_of) -> LoadResult:
+               as_of, quarantine: str | None = None) -> LoadResult:
     """Load the given hour folders into Silver (created first if absent)."""
     ensure_silver_table(spark, table, location)
     if not paths:
         log.info("no delivery-hour folders to read; Silver left as it is")
         return LoadResult(0, 0, 0, 0)
-    result = load_raw(spark, bronze.read_bronze(spark, paths, root), len(paths), table, as_of)
+    result = load_raw(spark, bronze.read_bronze(spark, paths, root), len(paths), table, as_of, quarantine)
     log.info("read %d rows from %d hour folders; %d rows after cleaning and dedup; %d dates touched",
              result.rows_read, result.hours_read, result.rows_kept, result.dates_touched)
     return result
 
 
 def bronze_to_silver(spark: SparkSession, bronze_root: str, table: str, location: str, as_of,
-                     lookback_hours: int = 6) -> LoadResult:
+                     lookback_hours: int = 6, quarantine: str | None = None) -> LoadResult:
     """The scheduled load: the lookback window of delivery hours ending an hour after ``as_of``."""
     hours = bronze.lookback_hours(as_of, lookback_hours)
     paths = bronze.existing_hour_paths(spark, bronze_root, hours)
-    return load_paths(spark, paths, bronze_root, table, location, as_of)
+    return load_paths(spark, paths, bronze_root, table, location, as_of, quarantine)
 
 
 def silver_backfill(spark: SparkSession, bronze_root: str, table: str, location: str, as_of,
-                    from_hour=None, to_hour=None) -> LoadResult:
+                    from_hour=None, to_hour=None, quarantine: str | None = None) -> LoadResult:
     """Load every existing delivery hour in [from_hour, to_hour] (default all) into Silver.
 
     Only keys Silver does not hold are added, so rerunning adds nothing.
@@ -78,7 +91,7 @@ def silver_backfill(spark: SparkSession, bronze_root: str, table: str, location:
         log.info("no delivery-hour folders in the range; Silver left as it is")
         return LoadResult(0, 0, 0, 0)
     raw = bronze.read_bronze_hours(spark, bronze_root, from_hour, to_hour)
-    result = load_raw(spark, raw, hours, table, as_of)
+    result = load_raw(spark, raw, hours, table, as_of, quarantine)
     log.info("backfill read %d rows from %d hour folders; %d rows after cleaning and dedup",
              result.rows_read, result.hours_read, result.rows_kept)
     return result
