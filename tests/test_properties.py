@@ -13,6 +13,7 @@ from triphase.session import read_table
 
 START = dt.datetime(2024, 1, 15, 23, 58, 0)
 
+# Generated readings for the test, some with deliberately broken times and missing keys.
 reading = st.fixed_dictionaries({
     "device_id": st.one_of(st.none(), st.integers(1, 3)),
     "minute": st.integers(0, 4),
@@ -112,6 +113,7 @@ def python_instant(text):
     return t
 
 
+# Generated time texts for the test, many of them deliberately malformed.
 time_text = st.builds(
     lambda y, mo, d, h, mi, s, frac, zone, sep: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
     st.integers(1970, 2100), st.integers(0, 13), st.integers(0, 32), st.integers(0, 24), st.integers(0, 60),
