@@ -78,3 +78,29 @@ def test_backfill_range_prunes_hour_folders(spark, scratch_dir):
     p = plan(df)
     assert "PartitionFilters: [" in p and "year" in p[p.index("PartitionFilters"):].split("]")[0]
     assert df.count() == 2
+
+
+def test_silver_reports_equal_the_raw_table_reports(spark, tables, scratch_dir):
+    from tests.oracle import spark_rows
+    from triphase import jobs
+    from triphase.plans import load
+    from triphase.plans.silver_reports import SILVER_REPORTS
+    from triphase.schemas import READING_FIELDS
+    from triphase.session import read_table
+    from triphase.sources import bronze, encode
+    raw = read_table(spark, tables["odd"], "meter_readings")
+    lines = encode.encode_json(raw, ["delivered_at", "object_key", "line_no"], READING_FIELDS)
+    bronze.land_bronze(lines, f"{scratch_dir}/bronze", order=["object_key", "line_no"])
+    load.silver_backfill(spark, f"{scratch_dir}/bronze", "silver_reports_t", f"{scratch_dir}/silver",
+                         "2024-03-21T00:00:00Z")
+    silver = spark.table("silver_reports_t")
+    for name, report in SILVER_REPORTS.items():
+        got = report(silver, jobs.DEFAULT_AS_OF)
+        exp = getattr(jobs, name)(spark, tables["odd"])
+        assert got.columns == exp.columns, name
+        key = lambda r: str(r)
+        g, e = sorted(spark_rows(got), key=key), sorted(spark_rows(exp), key=key)
+        assert len(g) == len(e), name
+        for a, b in zip(g, e):
+            assert all(x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(y)))
+                       for x, y in zip(a, b)), (name, a, b)

@@ -1,6 +1,7 @@
 """Command line: run a report, a scheduled load, a backfill or the incremental stream.
 
     spark-submit -m triphase report fleet_daily_rollup /data/tables /data/out/fleet
+    spark-submit -m triphase silver-report daily_device_summary silver.readings /data/out/daily
     spark-submit -m triphase load s3a://lake/bronze silver.readings s3a://lake/silver --as-of 2024-03-10T12:30:00Z
     spark-submit -m triphase backfill s3a://lake/bronze silver.readings s3a://lake/silver --as-of ...
     spark-submit -m triphase stream-load s3a://lake/bronze silver.readings s3a://lake/silver s3a://lake/ck
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from triphase import jobs
 from triphase.plans import load
+from triphase.plans.silver_reports import SILVER_REPORTS
 from triphase.streaming.incremental import stream_bronze_to_silver
 
 
@@ -34,6 +36,11 @@ def main(argv=None) -> None:
     rep.add_argument("name", choices=sorted(reports()))
     rep.add_argument("tables_dir")
     rep.add_argument("out")
+    srep = sub.add_parser("silver-report", help="run one report over the Silver table and write it as Parquet")
+    srep.add_argument("name", choices=sorted(SILVER_REPORTS))
+    srep.add_argument("table")
+    srep.add_argument("out")
+    srep.add_argument("--as-of", default=None, help="run time, ISO-8601 (default: now, UTC)")
     for name in ("load", "backfill"):
         p = sub.add_parser(name, help=f"{name} raw readings into Silver")
         p.add_argument("bronze_root")
@@ -62,6 +69,8 @@ def main(argv=None) -> None:
     as_of = getattr(args, "as_of", None) or dt.datetime.now(dt.timezone.utc)
     if args.command == "report":
         reports()[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.out)
+    elif args.command == "silver-report":
+        SILVER_REPORTS[args.name](spark.table(args.table), as_of).write.mode("overwrite").parquet(args.out)
     elif args.command == "load":
         load.bronze_to_silver(spark, args.bronze_root, args.table, args.location, as_of, args.lookback_hours,
                               args.quarantine)
