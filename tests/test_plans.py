@@ -81,7 +81,7 @@ def test_backfill_range_prunes_hour_folders(spark, scratch_dir):
 
 
 def test_silver_reports_equal_the_raw_table_reports(spark, tables, scratch_dir):
-    from tests.oracle import spark_rows
+    from tests.oracle import close, spark_rows
     from triphase import jobs
     from triphase.plans import load
     from triphase.plans.silver_reports import SILVER_REPORTS
@@ -102,5 +102,4 @@ def test_silver_reports_equal_the_raw_table_reports(spark, tables, scratch_dir):
         g, e = sorted(spark_rows(got), key=key), sorted(spark_rows(exp), key=key)
         assert len(g) == len(e), name
         for a, b in zip(g, e):
-            assert all(x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(y)))
-                       for x, y in zip(a, b)), (name, a, b)
+            assert all(close(x, y) for x, y in zip(a, b)), (name, a, b)
