@@ -103,3 +103,10 @@ def test_silver_reports_equal_the_raw_table_reports(spark, tables, scratch_dir):
         assert len(g) == len(e), name
         for a, b in zip(g, e):
             assert all(close(x, y) for x, y in zip(a, b)), (name, a, b)
+
+
+def test_lookback_window_reaches_the_scan(spark, tables):
+    from triphase import jobs
+    p = plan(jobs.run_counts(spark, tables["sf0.01"]))
+    pushed = p[p.index("PushedFilters"):].split("\n")[0]
+    assert "GreaterThanOrEqual(delivered_at" in pushed and "LessThan(deliv" in pushed

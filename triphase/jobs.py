@@ -12,6 +12,8 @@ what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,12 +193,17 @@ def silent_devices(spark, tables_dir, as_of=DEFAULT_AS_OF, silence_hours: int =
                                   as_of, silence_hours)
 
 
+def _delivered_in(hours) -> F.Column:
+    """Delivered within the given hours: a plain range on the column, so Parquet can skip row groups."""
+    end = hours[-1] + dt.timedelta(hours=1)
+    return (F.col("delivered_at") >= instant(hours[0])) & (F.col("delivered_at") < instant(end))
+
+
 def run_counts(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback_hours: int = 6):
     """Rows a scheduled run reads in its window, and rows left after cleaning."""
     hours = bronze.lookback_hours(as_of, lookback_hours)
-    lo, hi = instant(hours[0]), instant(hours[-1])
     raw = _raw(spark, tables_dir)
-    window = raw.where(hour_start("delivered_at").between(lo, hi))
+    window = raw.where(_delivered_in(hours))
     inst = parse_instant("measured_at")
     return window.agg(F.count(F.lit(1)).alias("bronze_rows"),
                       F.count_distinct(F.col("device_id"), inst).alias("clean_rows"))
@@ -261,9 +268,9 @@ def bronze_line_rejects(spark, tables_dir):
 def bronze_lookback_scan(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback_hours: int = 6):
     """Delivery-hour folders a scheduled run reads, with their files and rows."""
     hours = bronze.lookback_hours(as_of, lookback_hours)
-    lo, hi = instant(hours[0]), instant(hours[-1])
-    raw = _raw(spark, tables_dir).select(hour_start("delivered_at").alias("hour_start"), "object_key")
-    return (raw.where(F.col("hour_start").between(lo, hi)).groupBy("hour_start")
+    raw = _raw(spark, tables_dir).where(_delivered_in(hours))
+    raw = raw.select(hour_start("delivered_at").alias("hour_start"), "object_key")
+    return (raw.groupBy("hour_start")
             .agg(F.count_distinct("object_key").alias("objects"), F.count(F.lit(1)).alias("rows")))
 
 
