@@ -50,7 +50,10 @@ def valid_readings(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def keyed_readings(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Raw rows with a device id: ``device_id``, the parsed ``measured_at`` (NULL if it does not parse) and ``columns``."""
+    """Raw rows with a device id: ``device_id``, the parsed ``measured_at`` and ``columns``.
+
+    ``measured_at`` is NULL where the text does not parse.
+    """
     extra = [c for c in columns if c not in KEY]
     return (raw.select("device_id", parse_instant("measured_at").alias("measured_at"), *extra)
             .where(F.col("device_id").isNotNull()))

@@ -354,7 +354,8 @@ LOAD_HISTORY_SQL = _clean("""
 SELECT committed_at, 'append' AS operation, count(*) AS added_records,
        count(DISTINCT CAST(measured_at AS DATE)) AS partitions_touched
 FROM (SELECT device_id, measured_at,
-             make_timestamp(CAST((floor(epoch(min(delivered_at)) / 10800) + 1) * 10800 * 1000000 AS BIGINT)) AS committed_at
+             make_timestamp(CAST((floor(epoch(min(delivered_at)) / 10800) + 1) * 10800 * 1000000 AS BIGINT))
+               AS committed_at
       FROM valid_readings GROUP BY device_id, measured_at)
 GROUP BY committed_at ORDER BY committed_at DESC LIMIT 10""")
 

@@ -224,7 +224,6 @@ SELECT CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) AS delivery_date, count(*)
 FROM meter_readings GROUP BY 1"""
 
 BRONZE_LAND_SQL = """
-SELECT strftime(delivered_at AT TIME ZONE 'UTC', '%Y') AS year, strftime(delivered_at AT TIME ZONE 'UTC', '%m') AS month,
-       strftime(delivered_at AT TIME ZONE 'UTC', '%d') AS day, strftime(delivered_at AT TIME ZONE 'UTC', '%H') AS hour,
-       line
-FROM meter_lines"""
+SELECT strftime(t, '%Y') AS year, strftime(t, '%m') AS month, strftime(t, '%d') AS day,
+       strftime(t, '%H') AS hour, line
+FROM (SELECT delivered_at AT TIME ZONE 'UTC' AS t, line FROM meter_lines)"""
