@@ -40,3 +40,38 @@ def test_streamed_landing_keeps_every_line_once(spark, scratch_dir):
     assert got == sorted([("2024", "01", "15", "09", '{"device_id": 1}'), ("2024", "01", "15", "09", ""),
                           ("2024", "01", "15", "10", '{"device_i'),
                           ("2024", "01", "16", "15", '{"device_id": 1}'), ("2024", "01", "16", "15", '{"device_id": 1}')])
+
+
+def test_incremental_load_resumes_and_takes_old_events(spark, scratch_dir):
+    import gzip
+    import json
+    import os
+    import uuid
+
+    from triphase.sources.bronze import hour_folder
+    from triphase.streaming.incremental import stream_bronze_to_silver
+
+    root, ck, loc = f"{scratch_dir}/bronze", f"{scratch_dir}/ck", f"{scratch_dir}/silver"
+    table = f"silver_{uuid.uuid4().hex[:8]}"
+    clock = lambda: dt.datetime(2024, 1, 20, 0, 0)
+
+    def deliver(hour, rows):
+        folder = hour_folder(root, hour).replace("file:", "")
+        os.makedirs(folder, exist_ok=True)
+        with gzip.open(f"{folder}/{uuid.uuid4().hex}.gz", "wt") as f:
+            f.write("\n".join(json.dumps(r) for r in rows) + "\n")
+
+    t = dt.datetime(2024, 1, 15, 10, 0, 0)
+    deliver(t, [{"device_id": 1, "measured_at": "2024-01-15T10:00:00Z", "threephase_active_power": 1.0}])
+    stream_bronze_to_silver(spark, root, table, loc, ck, load_time=clock).awaitTermination()
+    # A resend under another spelling, and an event nine days old, arrive in a later folder.
+    deliver(t + dt.timedelta(hours=1), [
+        {"device_id": 1, "measured_at": "2024-01-15T07:00:00-03:00", "threephase_active_power": 2.0},
+        {"device_id": 2, "measured_at": "2024-01-06T10:00:00Z", "threephase_active_power": 3.0}])
+    stream_bronze_to_silver(spark.newSession(), root, table, loc, ck, load_time=clock).awaitTermination()
+    spark.catalog.refreshTable(table)
+    got = {r["device_id"]: r for r in spark.table(table).collect()}
+    assert sorted(got) == [1, 2]
+    assert got[1]["threephase_active_power"] == 1.0, "the first load wins"
+    assert got[2]["measured_date"] == dt.date(2024, 1, 6)
+    assert got[2]["_ingested_at"] == dt.datetime(2024, 1, 20, 0, 0)
