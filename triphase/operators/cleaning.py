@@ -35,11 +35,13 @@ def parse_event_time(raw: DataFrame, keep: Sequence[str] = ("object_key", "line_
 
     Repeats are kept; rows whose time does not parse are dropped.
     """
-    parsed = drop_null_keys(raw).select(
+    # Exploding the parsed time as a one-element array without NULLs drops the
+    # rows that do not parse with no filter for Spark to push below the parse,
+    # so each text is parsed once.
+    return drop_null_keys(raw).select(
         *keep, "device_id",
         F.col("measured_at").alias("measured_at_text"),
-        parse_instant("measured_at").alias("measured_at"))
-    return parsed.where(F.col("measured_at").isNotNull())
+        F.explode(F.array_compact(F.array(parse_instant("measured_at")))).alias("measured_at"))
 
 
 def valid_readings(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
