@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,23 +31,18 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job output.
+    """The folder, reachable by every executor, for checkpoints and job output.
 
-    It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Jobs that write files put them in a
-    fresh sub-folder of it, so every executor can reach them.
+    It is the checkpoint folder (``spark.checkpoint.dir``, or as set with
+    ``SparkContext.setCheckpointDir``). Where none is set, a sub-folder of
+    the warehouse becomes the checkpoint folder: executors write tables
+    there, so they can all reach it.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach; "
-                "jobs that write files use it as their working root")
-        # A single-machine session: its own folder is shared by all its tasks.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="triphase-"))
-        base = sc.getCheckpointDir()
-    return base.rstrip("/")
+    if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(base or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
