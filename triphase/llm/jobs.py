@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triphase.llm import decontamination, lines, pieces, urls, wordpiece
+from triphase.llm import decontamination, language, lines, neardup, pieces, urls, vectors, wordpiece
 from triphase.session import read_table
 
 
@@ -19,6 +19,24 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a classifier that a quarter of them is held out from."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.train_classifier(docs.where(~language.is_held_out("doc_id")))
+    return language.identify_languages(docs, model).select(
+        "doc_id", language.is_held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, with one document of each to keep."""
+    return neardup.find_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, with one vector of each to keep."""
+    return vectors.find_near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item found."""
     return decontamination.find_contamination(read_table(spark, tables_dir, "documents"),
