@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triphase.llm import decontamination, language, lines, neardup, pieces, urls, vectors, wordpiece
+from triphase.llm import decontamination, language, lines, neardup, passages, pieces, urls, vectors, wordpiece
 from triphase.session import read_table
 
 
@@ -32,6 +32,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neardup.find_near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of it stands somewhere earlier, and a digest of what is left without that."""
+    return passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings, with one vector of each to keep."""
     return vectors.find_near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))

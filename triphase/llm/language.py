@@ -167,6 +167,17 @@ def identify_languages(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: bytes, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a language with at least ``min_score``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pickle.loads(model)
+        for batch in batches:
+            found = (own.predict(text.as_py()) for text in batch["text"])
+            yield batch.filter(pa.array([x != UNKNOWN and score >= min_score for x, score in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(doc_id: str) -> Column:
     """The quarter of all documents, by a checksum of their id, that training never sees."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
