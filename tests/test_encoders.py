@@ -75,7 +75,7 @@ def python_text(v):
     if isinstance(v, bool):
         return "True" if v else "False"
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=dt.timezone.utc).isoformat(timespec="microseconds")
+        return v.replace(tzinfo=dt.timezone.utc).isoformat()
     if isinstance(v, float):
         return repr(v)
     return str(v)

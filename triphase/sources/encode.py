@@ -69,27 +69,31 @@ def python_float_text(c) -> Column:
     below 1e-4 and from 1e16 (1e-05, 1e+16), Spark already from 1e-3 and 1e7.
     """
     x = F.col(c) if isinstance(c, str) else c
-    plain = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     java = x.cast("string")
-    mant = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    expo = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
-    sci = F.format_string("%se%s%02d", mant, F.when(expo < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(expo))
+    sign = F.when(java.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mant = F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)E", 1), r"\.0$", "")
+    expo = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).try_cast("int")
+    sci = F.format_string("%s%se%s%02d", sign, mant, F.when(expo < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(expo))
+    digits = F.replace(mant, F.lit("."), F.lit(""))
+    whole = F.rpad(F.substring(digits, F.lit(1), expo + 1), expo + 1, F.lit("0"))
+    rest = F.substring(digits, expo + 2, F.length(digits))
+    plain = F.when(expo < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -expo - 1), digits)).otherwise(
+        F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest)))
     a = F.abs(x)
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
             .when(x == float("inf"), F.lit("inf"))
             .when(x == float("-inf"), F.lit("-inf"))
-            .when(x == 0, F.when(java.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
-            .when((a >= 1e-4) & (a < 1e16), plain)
+            .when(expo.isNull(), java)
+            .when((a >= 1e-4) & (a < 1e16), F.concat(sign, plain))
             .otherwise(sci))
 
 
 def csv_text_columns(df: DataFrame) -> DataFrame:
     """Every column as the text a Python CSV export writes for it.
 
-    Booleans become True/False, times ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``,
-    doubles their shortest round-trip form, integers plain; NULL stays NULL
+    Booleans become True/False, times ``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``
+    (without the fraction when it is zero), doubles their shortest round-trip form, integers plain; NULL stays NULL
     (written as an empty field). Text is not touched.
     """
     out = []
@@ -98,7 +102,7 @@ def csv_text_columns(df: DataFrame) -> DataFrame:
         if isinstance(t, T.BooleanType):
             v = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(t, T.TimestampType):
-            v = F.date_format(c, ISO_MICROS)
+            v = F.replace(F.date_format(c, ISO_MICROS), F.lit(".000000"), F.lit(""))
         elif isinstance(t, (T.DoubleType, T.FloatType)):
             v = python_float_text(c)
         elif isinstance(t, T.StringType):
@@ -126,8 +130,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv_lines(spark, path: str, key: str, header: list[str]) -> DataFrame:
-    """Read a written CSV folder back as text: ``key`` (first field) and the record line."""
-    head = ",".join(header)
-    lines = spark.read.text(path).where(F.col("value") != head)
-    return lines.select(F.substring_index("value", ",", 1).cast("bigint").alias(key),
-                        F.col("value").alias("csv_line"))
+    """Read a written CSV folder back as text: ``key`` (first field) and the record, which may span lines."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    read = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", maxCharsPerColumn="-1").csv(path)
+    fields = [F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in header]
+    quoted = [F.when(f.rlike('[,"\\r\\n]'), F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
+              .otherwise(f) for f in fields]
+    return read.select(F.col(f"`{key}`").cast("bigint").alias(key), F.concat_ws(",", *quoted).alias("csv_line"))
