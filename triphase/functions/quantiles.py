@@ -2,10 +2,10 @@
 
 Spark's exact ``percentile`` merges every distinct value of a column in a
 single final task. Here the values are first collapsed to (value, count)
-pairs with a partial aggregate, the pairs are range-partitioned into
-contiguous buckets, and each bucket computes running counts on its own. A
-table of one row per bucket turns those into global ranks; it has as many
-rows as buckets, so it is broadcast. Only the few (value, count) pairs that
+pairs with a partial aggregate. A rising function of the value alone, with
+less than 100,000 results, deals the pairs into contiguous buckets, and each
+bucket computes running counts on its own. A table of one row per bucket turns
+those into global ranks; its size is bounded, so it is broadcast. Only the few (value, count) pairs that
 cover the wanted ranks reach the final one-row aggregate.
 
 Quantiles use linear interpolation between sorted values at position
@@ -20,18 +20,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKETS_PER_E = 64
+
+
 def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """One row with one column per probability; NULL when there are no values.
 
     NULL values are ignored; filter NaN out first if it should not count.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    if buckets is None:
-        buckets = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = (values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    ranged = counts.repartitionByRange(max(buckets, 1), "v").withColumn("b", F.spark_partition_id())
+    # Each bucket spans 1.6 % of its values' size; the largest double falls into bucket 45,426.
+    size = F.floor(F.log1p(F.abs(F.col("v").cast("double"))) * BUCKETS_PER_E)
+    ranged = counts.withColumn("b", F.when(F.col("v") < 0, -size).otherwise(size))
     in_bucket = ranged.withColumn(
         "upto", F.sum("c").over(Window.partitionBy("b").orderBy("v")
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)))

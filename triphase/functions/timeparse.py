@@ -56,8 +56,8 @@ def utc_hour(ts) -> Column:
 
 
 def _truncate(ts, seconds: int) -> Column:
-    micros = F.lit(seconds * 1_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / micros) * micros)
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
 def hour_start(ts) -> Column:
