@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triphase.functions.timeparse import utc_date
 from triphase.plans.gold import POWER
@@ -35,9 +36,7 @@ def conform_devices(configs: DataFrame, company_id: int = 1) -> DataFrame:
     fill their columns and every other column is NULL. One narrow projection:
     no shuffle.
     """
-    from pyspark.sql.types import _parse_datatype_string
-
-    registry = _parse_datatype_string(DEVICE_REGISTRY_DDL)
+    registry = T.StructType.fromDDL(DEVICE_REGISTRY_DDL)
     given = {
         "id": F.col("device_id"),
         "serial": F.col("serial"),

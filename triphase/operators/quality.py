@@ -141,7 +141,13 @@ def delivery_lag_report(raw: DataFrame, late_after_s: float = 3600.0) -> DataFra
 
 BLANK_LINE = r"^\s*$"
 CORRUPT = "_corrupt_record"
-BRONZE_WITH_CORRUPT = T.StructType(BRONZE_READING.fields + [T.StructField(CORRUPT, T.StringType())])
+# Text fields are read as they are in the JSON, since a number or an object would also pass as text.
+BRONZE_WITH_CORRUPT = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in BRONZE_READING]
+    + [T.StructField(CORRUPT, T.StringType())])
+TEXT_FIELDS = [f.name for f in BRONZE_READING if f.dataType == T.StringType()]
+# A measurement sent as text; the parser would take these few words for numbers.
+QUOTED_NON_FINITE = r'("(?:' + "|".join(MEASUREMENTS) + r')"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -153,7 +159,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     object on a line is read.
     """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    return lines.withColumn("r", F.from_json(F.col(line_col), BRONZE_WITH_CORRUPT, opts))
+    line = F.col(line_col)
+    line = F.when(line.rlike('"[+-]?(NaN|INF|Infinity)"'), F.regexp_replace(line, QUOTED_NON_FINITE, "$1null")).otherwise(line)
+    parsed = lines.withColumn("r", F.from_json(line, BRONZE_WITH_CORRUPT, opts))
+    is_text = lambda f: F.schema_of_variant(f"r.{f}") == "STRING"
+    return parsed.withColumn("r", F.col("r").withField(TEXT_FIELDS[0], F.when(
+        is_text(TEXT_FIELDS[0]), F.col(f"r.{TEXT_FIELDS[0]}").cast("string"))).withField(TEXT_FIELDS[1], F.when(
+            is_text(TEXT_FIELDS[1]), F.col(f"r.{TEXT_FIELDS[1]}").cast("string"))))
 
 
 def _all_fields_null() -> Column:
