@@ -34,13 +34,19 @@ def test_reports_over_silver_use_its_layout(spark, tables, scratch_dir):
     from triphase.schemas import READING_FIELDS
     from triphase.session import read_table
     from triphase.sources import bronze, encode
+    from triphase.sources.silver import read_silver
     raw = read_table(spark, tables["odd"], "meter_readings")
     lines = encode.encode_json(raw, ["delivered_at", "object_key", "line_no"], READING_FIELDS)
     bronze.land_bronze(lines, f"{scratch_dir}/bronze", order=["object_key", "line_no"])
     load.silver_backfill(spark, f"{scratch_dir}/bronze", "silver_layout", f"{scratch_dir}/silver", "2024-03-21T00:00:00Z")
-    silver = spark.table("silver_layout")
-    daily = plan(gold.daily_device_summary(silver))
-    assert "Exchange" not in daily, "device x date aggregation reuses the device buckets"
+    silver = read_silver(spark, "silver_layout")
+    tasks = silver.rdd.getNumPartitions()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        split = read_silver(spark, "silver_layout").rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert split > max(tasks, 8), "scan tasks grow with the data, not with the number of buckets"
     today = plan(reports.hourly_today(gold.hourly_energy(silver), "2024-03-10T12:30:00Z"))
     assert "PartitionFilters: [isnotnull(measured_date" in today and "2024-03-10" in today
 

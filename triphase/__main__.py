@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from triphase import jobs
 from triphase.plans import load
 from triphase.plans.silver_reports import SILVER_REPORTS
+from triphase.sources.silver import read_silver
 from triphase.streaming.incremental import stream_bronze_to_silver
 
 
@@ -36,6 +37,7 @@ def main(argv=None) -> None:
     rep.add_argument("name", choices=sorted(reports()))
     rep.add_argument("tables_dir")
     rep.add_argument("out")
+    rep.add_argument("--as-of", default=None, help="run time of reports that have one, ISO-8601 (default: now, UTC)")
     srep = sub.add_parser("silver-report", help="run one report over the Silver table and write it as Parquet")
     srep.add_argument("name", choices=sorted(SILVER_REPORTS))
     srep.add_argument("table")
@@ -68,9 +70,11 @@ def main(argv=None) -> None:
              .getOrCreate())
     as_of = getattr(args, "as_of", None) or dt.datetime.now(dt.timezone.utc)
     if args.command == "report":
-        reports()[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.out)
+        report = reports()[args.name]
+        clock = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
+        report(spark, args.tables_dir, **clock).write.mode("overwrite").parquet(args.out)
     elif args.command == "silver-report":
-        SILVER_REPORTS[args.name](spark.table(args.table), as_of).write.mode("overwrite").parquet(args.out)
+        SILVER_REPORTS[args.name](read_silver(spark, args.table), as_of).write.mode("overwrite").parquet(args.out)
     elif args.command == "load":
         load.bronze_to_silver(spark, args.bronze_root, args.table, args.location, as_of, args.lookback_hours,
                               args.quarantine)

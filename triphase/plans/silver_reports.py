@@ -1,10 +1,10 @@
 """Reports read straight from the Silver table.
 
-Silver already holds one row per (device, instant), partitioned by date and
-bucketed by device, so these reports skip the deduplicating shuffle of the
-raw-table versions in ``triphase.jobs``: device-by-day summaries reuse the
-buckets and date filters prune partitions. Each entry takes the Silver
-DataFrame and the run time.
+Silver already holds one row per (device, instant), partitioned by date, so
+these reports skip the deduplicating shuffle of the raw-table versions in
+``triphase.jobs``, and date filters prune partitions. Each entry takes the
+Silver DataFrame, as ``triphase.sources.silver.read_silver`` gives it, and the
+run time.
 """
 
 from __future__ import annotations

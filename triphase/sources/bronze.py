@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triphase.functions.clock import date_lit, utc_datetime
@@ -21,8 +21,22 @@ from triphase.functions.timeparse import utc_date, utc_hour
 from triphase.schemas import BRONZE_READING
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
-# Delivery order of a line read from files: its file, block and position.
-FILE_ORDER = ["_source_file", "_source_block", "_source_pos"]
+# Delivery order of a line read from files: its hour folder, when its file was landed, the file, block and position.
+FILE_ORDER = ["_source_folder", "_source_landed", "_source_file", "_source_block", "_source_pos"]
+
+
+def file_order() -> list[Column]:
+    """The delivery order of a file's lines, but for the position in the block.
+
+    Files of a batch landing are named by its time. Other files, such as those
+    that a stream writes, go by when they were last changed.
+    """
+    path = F.col("_metadata.file_path")
+    name = F.substring_index(path, "/", -1)
+    changed = F.date_format("_metadata.file_modification_time", "yyyyMMdd'T'HHmmssSSSSSS")
+    return [F.regexp_replace(path, "/[^/]*$", "").alias("_source_folder"),
+            F.when(name.rlike("^[0-9]{8}T[0-9]{12}-"), F.substring(name, 1, 21)).otherwise(changed).alias("_source_landed"),
+            path.alias("_source_file"), F.col("_metadata.file_block_start").alias("_source_block")]
 
 
 def lookback_hours(as_of, lookback_hours: int = 6) -> list[dt.datetime]:
@@ -83,7 +97,7 @@ def all_hour_paths(spark: SparkSession, root: str, first: dt.datetime | None = N
 
 def empty_bronze(spark: SparkSession) -> DataFrame:
     df = spark.createDataFrame([], BRONZE_READING)
-    return df.select("*", F.lit(None).cast("string").alias("_source_file"),
+    return df.select("*", *[F.lit(None).cast("string").alias(c) for c in FILE_ORDER[:3]],
                      F.lit(None).cast("bigint").alias("_source_block"),
                      F.lit(None).cast("bigint").alias("_source_pos"))
 
@@ -106,9 +120,7 @@ def read_bronze(spark: SparkSession, paths: list[str], root: str | None = None)
         reader = reader.option("basePath", root)
     df = reader.json(paths)
     return df.select(*BRONZE_READING.fieldNames(),
-                     F.col("_metadata.file_path").alias("_source_file"),
-                     F.col("_metadata.file_block_start").alias("_source_block"),
-                     F.monotonically_increasing_id().alias("_source_pos"))
+                     *file_order(), F.monotonically_increasing_id().alias("_source_pos"))
 
 
 def _hour_key(hour: dt.datetime) -> int:
@@ -133,9 +145,7 @@ def read_bronze_hours(spark: SparkSession, root: str, first=None, last=None) ->
     if last is not None:
         df = df.where(key <= F.lit(_hour_key(utc_datetime(last))))
     return df.select(*BRONZE_READING.fieldNames(),
-                     F.col("_metadata.file_path").alias("_source_file"),
-                     F.col("_metadata.file_block_start").alias("_source_block"),
-                     F.monotonically_increasing_id().alias("_source_pos"))
+                     *file_order(), F.monotonically_increasing_id().alias("_source_pos"))
 
 
 def with_hour_parts(lines: DataFrame, delivered_col: str = "delivered_at") -> DataFrame:
@@ -152,13 +162,16 @@ def land_bronze(lines: DataFrame, root: str, line_col: str = "line", delivered_c
 
     Lines are range-partitioned on (folder, ``order``): a busy hour is split
     over several tasks and files, and file names (numbered by task) sort in
-    delivery order within a folder. Existing files are never touched.
+    delivery order within a folder. They start with the time of the landing,
+    so a later landing in the same hour sorts behind. Existing files are never
+    touched.
     """
     order = list(order or [])
     staged = with_hour_parts(lines, delivered_col).select(*HOUR_PARTS, F.col(line_col).alias("value"), *order)
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     staged = staged.repartitionByRange(n, *HOUR_PARTS, *order).sortWithinPartitions(*HOUR_PARTS, *order)
     (staged.select("value", *HOUR_PARTS).write.mode("append").partitionBy(*HOUR_PARTS)
+     .option("mapreduce.output.basename", f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
      .option("compression", "gzip").text(root))
 
 

@@ -13,20 +13,11 @@ target side is pruned to the dates present in the batch before the join.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triphase.schemas import SILVER_BUCKETS, SILVER_COLUMNS, silver_ddl
 
-log = logging.getLogger(__name__)
-
-# Beyond this many event dates in one batch, the target is read whole
-# instead of through a list of date partitions.
-MAX_PRUNED_DATES = 1000
-
 
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
@@ -40,9 +31,12 @@ def ensure_silver_table(spark: SparkSession, table: str, location: str,
 
     A new session's catalog knows no partitions of a table created over
     existing files; without recovering them the table would look empty and
-    the merge would insert every key again. ``buckets`` (8 by default) should
+    the merge would insert every key again. A table that is there already is
+    left as it is: the merge attaches the dates that it touches. ``buckets`` (8 by default) should
     grow with the data so that one bucket of one date stays a few hundred MB.
     """
+    if spark.catalog.tableExists(table):
+        return
     _mkdirs(spark, location)
     db = table.rsplit(".", 1)[0] if "." in table else None
     if db:
@@ -72,31 +66,38 @@ def table_buckets(spark: SparkSession, table: str) -> int:
 def merge_new(spark: SparkSession, batch: DataFrame, table: str) -> int | None:
     """Append the batch rows whose key is not yet in ``table``; returns the dates touched.
 
-    ``batch`` holds Silver columns and one row per key. The batch is
-    persisted because it feeds both the list of its dates (for partition
-    pruning of the target) and the write. Before the write, rows are
+    ``batch`` holds Silver columns and one row per key. A first pass over its
+    keys finds its event dates; the target is read for these dates only, and
+    their partitions are attached first, as a load that was cut short may have
+    left files there that the catalog doesn't know. Before the write, rows are
     rebalanced on (date, bucket): adaptive execution merges small groups
     into one task, so a date gets about one file per bucket, and splits a
     group that is far larger than the rest (one busy device) over several
     tasks instead of one.
     """
+    batch = batch.select(*SILVER_COLUMNS)
+    dates = sorted(r[0] for r in batch.select("measured_date").distinct().collect())
+    if not dates:
+        return 0
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (measured_date='{d}')" for d in dates))
+    spark.catalog.refreshTable(table)
+    target = spark.table(table).select("measured_date", "device_id", "measured_at").where(F.col("measured_date").isin(dates))
+    new = batch.join(target, ["measured_date", "device_id", "measured_at"], "left_anti")
+    bucket = F.pmod(F.hash("device_id"), F.lit(table_buckets(spark, table)))
+    new = new.withColumn("_bucket", bucket).hint("rebalance", "measured_date", "_bucket")
+    new.select(*table_columns(spark, table)).write.insertInto(table)
     spark.catalog.refreshTable(table)
-    batch = batch.select(*SILVER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dates = [r[0] for r in batch.select("measured_date").distinct().collect()]
-        if not dates:
-            return 0
-        target = spark.table(table).select("measured_date", "device_id", "measured_at")
-        if len(dates) <= MAX_PRUNED_DATES:
-            target = target.where(F.col("measured_date").isin(dates))
-        new = batch.join(target, ["measured_date", "device_id", "measured_at"], "left_anti")
-        bucket = F.pmod(F.hash("device_id"), F.lit(table_buckets(spark, table)))
-        new = new.withColumn("_bucket", bucket).hint("rebalance", "measured_date", "_bucket")
-        new.select(*table_columns(spark, table)).write.insertInto(table)
-        spark.catalog.refreshTable(table)
-        return len(dates)
-    finally:
-        batch.unpersist()
+    return len(dates)
+
+
+def read_silver(spark: SparkSession, table: str) -> DataFrame:
+    """Silver for reports: its files split freely over the cluster, and date filters prune partitions.
+
+    Read as a catalog table, a report by device takes one task per bucket,
+    however large the table is.
+    """
+    location = next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r[0] == "Location")
+    return read_silver_files(spark, location, spark.table(table).schema)
 
 
 def read_silver_files(spark: SparkSession, location: str, schema) -> DataFrame:
