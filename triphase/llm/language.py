@@ -167,7 +167,7 @@ def identify_languages(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: bytes, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: bytes, min_score: float = 0.3) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text has a language with at least ``min_score``."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pickle.loads(model)
