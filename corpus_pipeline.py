@@ -15,7 +15,10 @@ from triphase.session import new_run_dir, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language is more likely than all others together."""
+    """Drop documents without a letter, and those whose letters hardly favour any language (score below 0.3).
+
+    Short texts and texts in two languages have low scores too, and stay.
+    """
     return language.keep_identified(docs, language.train_classifier(docs))
 
 
