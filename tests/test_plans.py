@@ -101,6 +101,8 @@ def test_silver_reports_equal_the_raw_table_reports(spark, tables, scratch_dir):
                          "2024-03-21T00:00:00Z")
     silver = spark.table("silver_reports_t")
     for name, report in SILVER_REPORTS.items():
+        if name == "silver_load_log":  # the raw table holds no load stamps
+            continue
         got = report(silver, jobs.DEFAULT_AS_OF)
         exp = getattr(jobs, name)(spark, tables["odd"])
         assert got.columns == exp.columns, name

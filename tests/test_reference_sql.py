@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from triphase import jobs
-from triphase.operators import cleaning, devices, electrical, quality
+from triphase.operators import cleaning, devices, electrical, gate, quality
 from triphase.plans import gold, reports
 from triphase.sources import bronze
 
@@ -59,6 +59,8 @@ CASES = [
     (jobs.hourly_preview, reports.HOURLY_PREVIEW_SQL, True),
     (jobs.operating_envelope, electrical.OPERATING_ENVELOPE_SQL, False),
     (jobs.heartbeat_completeness, devices.HEARTBEAT_COMPLETENESS_SQL, False),
+    (jobs.fleet_load_curve, reports.FLEET_LOAD_CURVE_SQL, False),
+    (jobs.silver_quality_gate, gate.MEASUREMENT_FAULTS_SQL, False),
 ]
 
 

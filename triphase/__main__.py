@@ -6,7 +6,8 @@
     spark-submit -m triphase backfill s3a://lake/bronze silver.readings s3a://lake/silver --as-of ...
     spark-submit -m triphase stream-load s3a://lake/bronze silver.readings s3a://lake/silver s3a://lake/ck
 
-The session zone is pinned to UTC. Reports are written as Parquet.
+The session zone is pinned to UTC. Reports are written as Parquet
+into a new folder; one that exists is left as it is, and the command fails.
 """
 
 from __future__ import annotations
@@ -72,9 +73,9 @@ def main(argv=None) -> None:
     if args.command == "report":
         report = reports()[args.name]
         clock = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
-        report(spark, args.tables_dir, **clock).write.mode("overwrite").parquet(args.out)
+        report(spark, args.tables_dir, **clock).write.parquet(args.out)
     elif args.command == "silver-report":
-        SILVER_REPORTS[args.name](read_silver(spark, args.table), as_of).write.mode("overwrite").parquet(args.out)
+        SILVER_REPORTS[args.name](read_silver(spark, args.table), as_of).write.parquet(args.out)
     elif args.command == "load":
         load.bronze_to_silver(spark, args.bronze_root, args.table, args.location, as_of, args.lookback_hours,
                               args.quarantine)

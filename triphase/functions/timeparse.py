@@ -65,6 +65,11 @@ def hour_start(ts) -> Column:
     return _truncate(ts, 3600)
 
 
+def quarter_hour_start(ts) -> Column:
+    """The instant truncated to :00, :15, :30 or :45."""
+    return _truncate(ts, 900)
+
+
 def minute_start(ts) -> Column:
     """The instant truncated to its minute."""
     return _truncate(ts, 60)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from triphase.functions.clock import instant
 from triphase.functions.timeparse import hour_start, parse_instant
-from triphase.operators import cleaning, devices, electrical, quality
+from triphase.operators import cleaning, devices, electrical, gate, quality
 from triphase.plans import gold, reports
 from triphase.schemas import READING_FIELDS
 from triphase.session import new_run_dir, read_table, read_table_stream, use_utc
@@ -75,6 +75,11 @@ def _daily(spark, tables_dir):
     return gold.daily_device_summary(_clean(spark, tables_dir, gold.DAILY_COLUMNS))
 
 
+def fleet_load_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet's simultaneous load in 15-minute steps, with each day's peak marked."""
+    return reports.fleet_load_curve(_clean(spark, tables_dir, [gold.POWER]))
+
+
 def register_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the three summaries as views over the clean readings; rows per view."""
     silver = _clean(spark, tables_dir, gold.DAILY_COLUMNS)
@@ -161,6 +166,16 @@ def energy_method_gap(spark, tables_dir):
     return reports.energy_method_gap(_clean(spark, tables_dir, [gold.POWER, "voltage_a"]))
 
 
+def silver_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set readings with an implausible value apart; missing and failing values per measurement.
+
+    Accepted and quarantined readings are written to a new folder under the shared folder.
+    """
+    out = new_run_dir(spark, "quality-gate")
+    gate.write_gated(_clean(spark, tables_dir, cleaning.PAYLOAD_FIELDS), out)
+    return gate.measurement_faults(spark.read.parquet(out))
+
+
 def late_readings(spark, tables_dir):
     """Clean readings delivered on a later day than measured."""
     return reports.late_readings(_clean(spark, tables_dir, ["delivered_at"]))

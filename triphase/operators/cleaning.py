@@ -103,10 +103,10 @@ def clean_readings(raw: DataFrame, columns: Sequence[str] = PAYLOAD_FIELDS,
     return kept.select(*KEY, utc_date("measured_at").alias("measured_date"), *columns, *tail)
 
 
-def derive_load_columns(clean: DataFrame, as_of) -> DataFrame:
+def derive_load_columns(clean: DataFrame, as_of, time_column: str = "measured_at") -> DataFrame:
     """Add ``measured_date`` (UTC event date) and ``_ingested_at`` (the run time)."""
     return clean.withColumns({
-        "measured_date": utc_date("measured_at"),
+        "measured_date": utc_date(time_column),
         "_ingested_at": instant(as_of),
     })
 

@@ -8,6 +8,8 @@ the shuffle - and then compares those few rows per key with a window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +23,13 @@ def _count_if(cond: Column, name: str) -> Column:
     return F.count(F.when(cond, F.lit(1))).alias(name)
 
 
-def rejected_readings(raw: DataFrame) -> DataFrame:
+def rejected_readings(raw: DataFrame, order: Sequence[str] = DELIVERY_ORDER,
+                      loaded: DataFrame | None = None) -> DataFrame:
     """Per delivery hour: rows, and how many were null_device, null_time, bad_time, duplicate, kept.
 
+    Of a key that ``loaded`` (``device_id``, ``measured_at``, no row twice)
+    holds already, every row is a duplicate.
+
     ``kept`` is the first valid row of its (device, instant) by delivery
     order; of full repeats of that row one is kept and the others are
     duplicates, like every other valid row of the key. One scan: rows are
@@ -33,18 +39,22 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     """
     inst = parse_instant("measured_at")
     base = raw.select(hour_start("delivered_at").alias("hour_start"), "device_id",
-                      F.col("measured_at").alias("text"), inst.alias("instant"), *DELIVERY_ORDER)
+                      F.col("measured_at").alias("text"), inst.alias("instant"), *order)
     has_device, has_text = F.col("device_id").isNotNull(), F.col("text").isNotNull()
     per_group = base.groupBy("device_id", "instant", "hour_start").agg(
         F.count(F.lit(1)).alias("n"),
         _count_if(~has_device, "null_device"),
         _count_if(has_device & ~has_text, "null_time"),
         _count_if(has_device & has_text & F.col("instant").isNull(), "bad_time"),
-        F.min(F.struct(*DELIVERY_ORDER)).alias("first"))
+        F.min(F.struct(*order)).alias("first"))
     valid = F.col("device_id").isNotNull() & F.col("instant").isNotNull()
     by_key = Window.partitionBy("device_id", "instant")
-    kept = F.when(valid & (F.col("first") == F.min("first").over(by_key)), F.lit(1)).otherwise(F.lit(0))
-    marked = per_group.withColumn("kept", kept).withColumn(
+    fresh = valid & (F.col("first") == F.min("first").over(by_key))
+    if loaded is not None:
+        known = loaded.select("device_id", F.col("measured_at").alias("instant"), F.lit(True).alias("known"))
+        per_group = per_group.join(known, ["device_id", "instant"], "left")
+        fresh = fresh & F.col("known").isNull()
+    marked = per_group.withColumn("kept", F.when(fresh, F.lit(1)).otherwise(F.lit(0))).withColumn(
         "duplicate", F.when(valid, F.col("n") - F.col("kept")).otherwise(F.lit(0)))
     return (marked.groupBy("hour_start")
             .agg(*[F.sum(c).cast("bigint").alias(c)
@@ -91,13 +101,15 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """Keys sent more than once: copies, time spellings, whether copies differ, kept and last power.
 
     Copies differ when any of mac_address and the 32 measurements differ;
-    NULL equals NULL and NaN equals NaN. Comparing the smallest and the
-    largest struct of those values per key answers that in one aggregate.
+    NULL equals NULL and NaN equals NaN. A 64-bit hash of those values, and
+    of which of them are NULL, stands for them, so that only the smallest and
+    the largest hash per key are shuffled.
     Rows whose time does not parse form one group per device, removed by a
     condition on the aggregate (a count of parsed times), so each time text
     is parsed once.
     """
-    content = F.struct(*[F.col(c) for c in ["mac_address", *MEASUREMENTS]])
+    fields = ["mac_address", *MEASUREMENTS]
+    content = F.xxhash64(*fields, F.array(*[F.col(c).isNull() for c in fields]))
     order = F.struct(*DELIVERY_ORDER)
     p = F.col("threephase_active_power")
     keyed = (raw.where(F.col("device_id").isNotNull())

@@ -55,7 +55,7 @@ def load_raw(spark: SparkSession, raw: DataFrame, hours: int, table: str, as_of,
     raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     batch = clean_bronze(raw, as_of).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     dates = merge_new(spark, batch, table)
-    return LoadResult(hours, raw_obs.get.get("rows", 0), kept_obs.get.get("rows", 0), dates or 0)
+    return LoadResult(hours, raw_obs.get.get("rows", 0), kept_obs.get.get("rows", 0), dates)
 
 
 def load_paths(spark: SparkSession, paths: list[str], root: str, table: str, location: str,

@@ -15,12 +15,12 @@ front, which Spark would push below the parse and so parse every text twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triphase.functions.clock import date_lit, instant, utc_datetime
 from triphase.functions.quantiles import exact_quantiles
-from triphase.functions.timeparse import minute_start, utc_date, utc_hour
+from triphase.functions.timeparse import minute_start, quarter_hour_start, utc_date, utc_hour
 from triphase.plans.gold import POWER
 
 
@@ -267,6 +267,35 @@ def silent_devices(keys: DataFrame, devices: DataFrame, as_of, silence_hours: in
             .select("id", "title", "last_seen"))
 
 
+def silver_load_log(silver: DataFrame) -> DataFrame:
+    """The loads that really added rows, newest first, from Silver's own load stamps.
+
+    Per load: rows added, event dates touched and the table's size after it.
+    The running total goes over one row per load.
+    """
+    loads = silver.groupBy(F.col("_ingested_at").alias("committed_at")).agg(
+        F.count(F.lit(1)).alias("added_records"), F.count_distinct("measured_date").alias("partitions_touched"))
+    total = F.sum("added_records").over(Window.orderBy("committed_at"))
+    return loads.select("committed_at", F.lit("append").alias("operation"), "added_records", "partitions_touched",
+                        total.alias("total_records")).orderBy(F.desc("committed_at"))
+
+
+def fleet_load_curve(clean: DataFrame) -> DataFrame:
+    """The fleet's load per quarter of an hour, and which of a day's intervals is its peak.
+
+    A device counts with its mean power in the interval, however often it
+    reports. Readings whose power is NULL or NaN are left out.
+    """
+    p = F.col("threephase_active_power")
+    per_device = (clean.where(p.isNotNull() & ~F.isnan(p))
+                  .groupBy(quarter_hour_start("measured_at").alias("interval_start"), "device_id").agg(F.avg(p).alias("power")))
+    curve = per_device.groupBy("interval_start").agg(
+        F.count(F.lit(1)).alias("devices"), F.sum("power").alias("fleet_power_w"))
+    day = Window.partitionBy(utc_date("interval_start"))  # at most 96 rows
+    peak = F.row_number().over(day.orderBy(F.desc("fleet_power_w"), "interval_start")) == 1
+    return curve.withColumn("day_peak", peak)
+
+
 # ---- reference SQL (DuckDB), for tests; dates are the default run time ------
 def _gold(body, extra=""):
     from triphase.plans.gold import with_gold
@@ -379,3 +408,19 @@ FROM meter_devices d
 LEFT JOIN (SELECT device_id, max(measured_at) AS last_seen FROM clean_readings
            WHERE measured_at <= TIMESTAMP '2024-03-10 12:30:00' GROUP BY device_id) l ON d.id = l.device_id
 WHERE l.last_seen IS NULL OR l.last_seen < TIMESTAMP '2024-03-09 12:30:00'""")
+
+SILVER_LOAD_LOG_SQL = _clean("""
+SELECT CAST(CAST(delivered_at AS DATE) + 1 AS TIMESTAMP) AS committed_at, 'append' AS operation,
+       count(*) AS added_records, count(DISTINCT measured_date) AS partitions_touched,
+       CAST(sum(count(*)) OVER (ORDER BY CAST(delivered_at AS DATE)) AS BIGINT) AS total_records
+FROM clean_readings GROUP BY CAST(delivered_at AS DATE) ORDER BY committed_at DESC""")
+
+FLEET_LOAD_CURVE_SQL = _clean("""
+SELECT interval_start, devices, fleet_power_w,
+       row_number() OVER (PARTITION BY CAST(interval_start AS DATE) ORDER BY fleet_power_w DESC, interval_start) = 1 AS day_peak
+FROM (SELECT interval_start, count(*) AS devices, sum(power) AS fleet_power_w
+      FROM (SELECT time_bucket(INTERVAL 15 MINUTE, measured_at) AS interval_start, device_id,
+                   avg(threephase_active_power) AS power
+            FROM clean_readings WHERE threephase_active_power IS NOT NULL AND NOT isnan(threephase_active_power)
+            GROUP BY ALL)
+      GROUP BY ALL)""")

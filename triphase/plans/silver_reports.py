@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from triphase.operators import electrical
 from triphase.plans import gold, reports
 
 SilverReport = Callable[[DataFrame, object], DataFrame]
@@ -40,4 +41,16 @@ SILVER_REPORTS: dict[str, SilverReport] = {
     "power_describe": lambda s, as_of: reports.power_describe(s),
     "energy_method_gap": lambda s, as_of: reports.energy_method_gap(s),
     "sample_completeness": lambda s, as_of: reports.sample_completeness(s),
+    "silver_load_log": lambda s, as_of: reports.silver_load_log(s),
+    "fleet_load_curve": lambda s, as_of: reports.fleet_load_curve(s),
+    "power_describe_approx": lambda s, as_of: reports.power_describe_approx(s),
+    "fleet_device_count_approx": lambda s, as_of: reports.fleet_device_count_approx(s),
+    "line_voltages": lambda s, as_of: electrical.line_voltages(s),
+    "power_triangle": lambda s, as_of: electrical.power_triangle(s),
+    "round_measurements": lambda s, as_of: electrical.round_measurements(s),
+    "neutral_current_bound": lambda s, as_of: electrical.neutral_current_bound(s),
+    "load_profile": lambda s, as_of: electrical.load_profile(s),
+    "custom_load_profile": lambda s, as_of: electrical.custom_load_profile(s),
+    "power_reconciliation": lambda s, as_of: electrical.power_reconciliation(s),
+    "line_voltage_deviation": lambda s, as_of: electrical.line_voltage_deviation(s),
 }

@@ -57,6 +57,20 @@ def silver_ddl() -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER_READING.fields)
 
 
+# Heartbeats: the 33 fields of one raw JSON heartbeat.
+HEARTBEAT_DDL = (
+    "device_id bigint, measure_datetime timestamp, serial string, wifi_signal double, wifi_ssid string, "
+    "wifi_bssid string, wifi_ip_address string, wifi_noise int, uptime bigint, mac_address string, product_id int, "
+    "meter_tc_polarity int, meter_tc_ratio int, firmware_metrol_ver string, firmware_app_ver string, "
+    "enable_meter_energy_interruptions boolean, enable_meter_instantaneous_values boolean, "
+    "enable_meter_load_packets boolean, enable_meter_registers boolean, enable_meter_harmonics boolean, "
+    "enable_meter_unified_load_packets boolean, enable_meter_recording_memory_last_register boolean, "
+    "enable_meter_registers_aligned_recording_memory boolean, meter_recording_memory_channels string, "
+    "meter_recording_memory_period int, meter_recording_memory_records int, "
+    "full_sync_params struct<version:string,device_id:bigint,timestamp:string>, timezone string, zonename string, "
+    "amqp_host string, bringup_at bigint, ntp_synced boolean, created_at timestamp")
+
+
 # Device registry: 72 columns in registry (and CSV header) order, with types.
 DEVICE_REGISTRY_DDL = (
     "id bigint, serial string, title string, product_id int, company_id int, mac_address string, "

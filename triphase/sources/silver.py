@@ -13,10 +13,12 @@ target side is pruned to the dates present in the batch before the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triphase.schemas import SILVER_BUCKETS, SILVER_COLUMNS, silver_ddl
+from triphase.schemas import KEY, SILVER_BUCKETS, silver_ddl
 
 
 def _mkdirs(spark: SparkSession, path: str) -> None:
@@ -27,13 +29,21 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
 
 def ensure_silver_table(spark: SparkSession, table: str, location: str,
                         buckets: int = SILVER_BUCKETS) -> None:
-    """Create Silver if absent, over ``location``, and attach partitions already on disk.
+    """Create the readings table if absent, over ``location``, and attach partitions already on disk.
+
+    ``buckets`` (8 by default) should grow with the data so that one bucket
+    of one date stays a few hundred MB.
+    """
+    ensure_table(spark, table, location, silver_ddl(), f"CLUSTERED BY (device_id) INTO {buckets} BUCKETS")
+
+
+def ensure_table(spark: SparkSession, table: str, location: str, ddl: str, clustered: str = "") -> None:
+    """Create a Parquet table partitioned by ``measured_date`` if absent, and attach partitions already on disk.
 
     A new session's catalog knows no partitions of a table created over
     existing files; without recovering them the table would look empty and
     the merge would insert every key again. A table that is there already is
-    left as it is: the merge attaches the dates that it touches. ``buckets`` (8 by default) should
-    grow with the data so that one bucket of one date stays a few hundred MB.
+    left as it is: the merge attaches the dates that it touches.
     """
     if spark.catalog.tableExists(table):
         return
@@ -42,10 +52,10 @@ def ensure_silver_table(spark: SparkSession, table: str, location: str,
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {table} ({silver_ddl()})
+        CREATE TABLE IF NOT EXISTS {table} ({ddl})
         USING parquet
         PARTITIONED BY (measured_date)
-        CLUSTERED BY (device_id) INTO {buckets} BUCKETS
+        {clustered}
         LOCATION '{location}'
         OPTIONS (compression 'zstd')""")
     spark.catalog.recoverPartitions(table)
@@ -56,33 +66,41 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def table_buckets(spark: SparkSession, table: str) -> int:
-    """The table's bucket count, from the catalog."""
+    """The table's bucket count, from the catalog; 1 for a table without buckets."""
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
         if row[0] == "Num Buckets":
             return int(row[1])
-    return SILVER_BUCKETS
+    return 1
 
 
-def merge_new(spark: SparkSession, batch: DataFrame, table: str) -> int | None:
-    """Append the batch rows whose key is not yet in ``table``; returns the dates touched.
+def loaded_keys(spark: SparkSession, table: str, dates: list, key: Sequence[str] = KEY) -> DataFrame:
+    """``measured_date`` and ``key`` of the rows that ``table`` holds for these event dates.
 
-    ``batch`` holds Silver columns and one row per key. A first pass over its
-    keys finds its event dates; the target is read for these dates only, and
-    their partitions are attached first, as a load that was cut short may have
-    left files there that the catalog doesn't know. Before the write, rows are
+    The dates' partitions are attached first, as a load that was cut short may
+    have left files there that the catalog doesn't know.
+    """
+    if dates:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (measured_date='{d}')" for d in dates))
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select("measured_date", *key).where(F.col("measured_date").isin(dates))
+
+
+def merge_new(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str] = KEY) -> int:
+    """Append the batch rows whose ``key`` is not yet in ``table``; returns the dates touched.
+
+    ``batch`` holds the table's columns and one row per key. A first pass over its
+    keys finds its event dates; the target is read for these dates only.
+    Before the write, rows are
     rebalanced on (date, bucket): adaptive execution merges small groups
     into one task, so a date gets about one file per bucket, and splits a
     group that is far larger than the rest (one busy device) over several
     tasks instead of one.
     """
-    batch = batch.select(*SILVER_COLUMNS)
+    batch = batch.select(*table_columns(spark, table))
     dates = sorted(r[0] for r in batch.select("measured_date").distinct().collect())
     if not dates:
         return 0
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (measured_date='{d}')" for d in dates))
-    spark.catalog.refreshTable(table)
-    target = spark.table(table).select("measured_date", "device_id", "measured_at").where(F.col("measured_date").isin(dates))
-    new = batch.join(target, ["measured_date", "device_id", "measured_at"], "left_anti")
+    new = batch.join(loaded_keys(spark, table, dates, key), ["measured_date", *key], "left_anti")
     bucket = F.pmod(F.hash("device_id"), F.lit(table_buckets(spark, table)))
     new = new.withColumn("_bucket", bucket).hint("rebalance", "measured_date", "_bucket")
     new.select(*table_columns(spark, table)).write.insertInto(table)
