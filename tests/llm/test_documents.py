@@ -93,17 +93,33 @@ def _shingles(text: str) -> set:
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def test_near_duplicates(docs, rows):
+def _near_duplicates(rows):
+    """Every pair compared: what each row with an id should give."""
     texts = _texts(rows)
     sets = [_shingles(t) for _, t in texts]
+    near = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if x and 100 * len(x & y) >= 75 * len(x | y)]
     component = [i for i, _ in texts]
     for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and 100 * len(x & y) >= 75 * len(x | y):
-                    component[a] = min(component[a], component[b])
-    want = [(i, len(s), c, c == i) for (i, _), s, c in zip(texts, sets, component)]
-    assert sorted(map(tuple, neardup.find_near_duplicates(docs).collect())) == sorted(want)
+        for a, b in near:
+            component[a] = min(component[a], component[b])
+    return sorted((i, len(s), c, c == i) for (i, _), s, c in zip(texts, sets, component))
+
+
+def test_near_duplicates(docs, rows):
+    assert sorted(map(tuple, neardup.find_near_duplicates(docs).collect())) == _near_duplicates(rows)
+
+
+def test_near_duplicates_in_a_group_larger_than_a_task(spark):
+    """Most made-up texts are near copies of the first; a chain of others leads away from it, one step at a time."""
+    rng = random.Random(8)
+    first, new = _prose(rng, 200).split(), _prose(rng, 200).split()
+    texts = [first] + [first[:i] + ["changed"] + first[i + 1:] for i in range(0, 200, 5)]
+    texts += [new[:n] + first[n:] for n in range(20, 200, 20)]
+    rows = [(i * 7 % 101, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = _near_duplicates(rows)
+    assert len({c for _, _, c, _ in want}) == 1
+    assert sorted(map(tuple, neardup.find_near_duplicates(docs, block_bytes=8000).collect())) == want
 
 
 def test_contamination(spark, docs, rows):

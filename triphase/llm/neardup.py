@@ -15,11 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triphase.llm.components import connected_components
-from triphase.llm.groups import in_block_pairs
 from triphase.llm.hashing import mix, shingle_sets
 from triphase.session import shared_dir
 
@@ -161,9 +160,11 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def _confirm(table: pa.Table) -> pa.Table:
     """Link the documents of a candidate group that reach the threshold, each connected set with its first.
 
-    A document is compared with all that nothing has linked yet, so a group
-    of near copies takes one comparison each.
+    The first is the one with the smallest id. A document is compared with
+    all that nothing has linked yet, so a group of near copies takes one
+    comparison each.
     """
+    table = table.sort_by("doc_id")
     docs = table["doc_id"].to_numpy()
     sets = list(shingle_sets(table["text"]))
     size = np.array([len(s) for s in sets])
@@ -196,7 +197,46 @@ def _confirm(table: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
 
-def find_near_duplicates(docs: DataFrame) -> DataFrame:
+def _confirmed_links(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Links (``src``, ``dst``) that join what is similar in each candidate group (``component``, ``doc_id``, ``n_bytes``).
+
+    A group with more text than one task should hold is split into blocks.
+    Its first document goes to each of them, so near copies of it are settled
+    block by block. Only documents that this leaves over are compared with
+    the group's other blocks.
+    """
+    def blocks(of: DataFrame, name: str) -> DataFrame:
+        n = F.greatest(F.ceil(F.sum("n_bytes") / F.lit(block_bytes)).cast("int"), F.lit(1))
+        return of.groupBy("component").agg(n.alias(name))
+
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n) - 1)
+
+    def confirm(tasks: DataFrame) -> DataFrame:
+        return tasks.join(texts, "doc_id").groupBy("component", "block", "other").applyInArrow(
+            _confirm, "src long, dst long").checkpoint()
+
+    dealt = members.join(blocks(members, "blocks"), "component").checkpoint()
+    is_first = F.col("doc_id") == F.col("component")
+    links = confirm(dealt.select("component", "doc_id", F.lit(0).alias("other"), F.explode(
+        F.when(is_first, every("blocks")).otherwise(F.array(block("blocks")))).alias("block")))
+
+    large = dealt.where("blocks > 1")
+    settled = links.select(F.col("src").alias("doc_id"), F.col("dst").alias("component"))
+    left = large.where(~is_first).join(settled, ["component", "doc_id"], "left_anti").checkpoint()
+    if left.isEmpty():
+        return links
+    large = large.join(blocks(left, "others"), "component")
+    left = left.join(blocks(left, "others"), "component")
+    tasks = large.select("component", "doc_id", block("blocks").alias("block"), F.explode(every("others")).alias("other")).union(
+        left.select("component", "doc_id", F.explode(every("blocks")).alias("block"), block("others").alias("other")))
+    return links.union(confirm(tasks.distinct()))
+
+
+def find_near_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group documents whose sets of five-word shingles are at least 75 % alike (Jaccard), linked directly or not.
 
     Words are runs of anything but white space, with A-Z lower-cased. Returns
@@ -206,6 +246,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     A text of fewer than five words has one shingle; a null text or one
     without words has none and is linked with nothing. Rows without
     ``doc_id`` are left out; rows that repeat one each give a row.
+    ``block_bytes`` is how much text one task compares at once.
     """
     shared_dir(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
@@ -224,9 +265,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     group = connected_components(nodes.select(F.col("node").alias("src"), F.col("doc_id").alias("dst")))
 
     members = group.withColumnRenamed("node", "doc_id").join(first.select("doc_id", "n_bytes"), "doc_id")
-    tasks = in_block_pairs(members, "component", "doc_id", F.col("n_bytes"), BLOCK_BYTES)
-    links = tasks.select("component", "low", "high", "doc_id").join(texts, "doc_id").groupBy(
-        "component", "low", "high").applyInArrow(_confirm, "src long, dst long")
+    links = _confirmed_links(members.select("component", "doc_id", "n_bytes"), texts, block_bytes)
 
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")

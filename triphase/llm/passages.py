@@ -22,7 +22,6 @@ from triphase.llm.suffixes import common_prefixes, suffix_array
 
 _PACKED = "shard int, text_group int, name binary, content binary, doc binary, place binary, text binary"
 _COVERS = "text_group int, content binary, doc binary, place binary, start binary, length binary"
-_SEPARATOR = 257
 # A run's place: the row of its text within the group, then its first byte.
 _ROW_BITS = 40
 
