@@ -59,7 +59,7 @@ def match_rules(addresses: DataFrame, rules: dict[str, str]) -> DataFrame:
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     fits = (addresses.distinct().select("host", "path", F.explode(domains).alias("rule_host"))
-            .join(_rules_frame(addresses.sparkSession, rules), "rule_host")
+            .join(F.broadcast(_rules_frame(addresses.sparkSession, rules)), "rule_host")  # no larger than the dict
             .where(F.col("path").startswith(F.col("rule_path"))))
     best = F.max_by(F.struct("rule", "rule_verdict"),
                     F.struct(F.length("rule"), F.col("rule_verdict") == "allow", "rule")).alias("best")
