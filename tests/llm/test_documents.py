@@ -72,7 +72,8 @@ def test_perfect_hash_numbers_every_key_once():
     assert sorted(lines.PerfectHash(keys)(keys)) == list(range(5000))
 
 
-def test_repeated_passages(docs, rows):
+def _without_repeated_passages(rows):
+    """Every window looked up in all earlier ones: what each row with an id should give."""
     seen, want = set(), []
     for i, text in _texts(rows):
         data = text.encode()
@@ -83,9 +84,31 @@ def test_repeated_passages(docs, rows):
             seen.add(data[at:at + 100])
         kept = bytes(x for x, g in zip(data, gone) if not g)
         want.append((i, len(data), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]), _sha(kept)))
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, _sha(bytes(r.kept)))
-           for r in passages.remove_repeated_passages(docs).collect()]
-    assert sorted(got) == sorted(want)
+    return sorted(want)
+
+
+def _passages_removed(docs, **bounds):
+    return sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, _sha(bytes(r.kept)))
+                  for r in passages.remove_repeated_passages(docs, **bounds).collect())
+
+
+def test_repeated_passages(docs, rows):
+    want = _without_repeated_passages(rows)
+    assert _passages_removed(docs) == want
+    assert _passages_removed(docs, crowd=2, group_bytes=20_000) == want
+
+
+def test_a_passage_in_many_surroundings_is_spread_over_shards(spark):
+    """Made-up texts that all hold one passage: no shard gets a run from each of them."""
+    rng = random.Random(12)
+    passage = _prose(rng, 40)
+    rows = [(i, f"{_prose(rng, 20)} {passage} {_prose(rng, 20)}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bounds = {"crowd": 40, "group_bytes": 10_000}
+    sent = passages._exchange(docs, **bounds)[2].selectExpr("shard", "length(name) + coalesce(length(text), 0) n")
+    shards = [r.n for r in sent.groupBy("shard").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()]
+    assert len(shards) > 10 and max(shards) < 2 * sum(shards) / len(shards)
+    assert _passages_removed(docs, **bounds) == _without_repeated_passages(rows)
 
 
 def _shingles(text: str) -> set:
