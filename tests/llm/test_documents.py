@@ -158,6 +158,14 @@ def test_contamination(spark, docs, rows):
     assert pairs == {(5, 0, 36, 36), (5, 1, 31, 36), *((i, 3, 1, 1) for i in short)}
 
 
+def test_short_and_unspaced_items_inside_longer_documents(spark):
+    texts = ["it says One, two three here", "one three two", "two", "昨日は日本語の試験問題を読みました。", "日本の試験"]
+    items = ["one two three", "TWO", "日本語の試験問題", "試験"]
+    frame = lambda key, rows: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    got = decontamination.find_contamination(frame("doc_id", texts), frame("item_id", items)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (0, 1), (1, 1), (2, 1), (3, 2), (3, 3), (4, 3)]
+
+
 def test_languages(spark):
     rng = random.Random(4)
     sounds = {"xx": "aeioubdg", "yy": "aeiukrst"}

@@ -10,6 +10,8 @@ item's shingles then decides. Both come out of one pass over the documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -18,15 +20,28 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 #: Up to so many item shingles (about 100 bytes each) the index is sent to every executor; beyond, it is shuffled.
 BROADCAST_ROWS = 500_000
+#: Letters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&\p{L}]"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+
 
+def word_shingles(text: Column, size: int = SHINGLE_WORDS, shorter: Sequence[int] = ()) -> Column:
+    """Runs of ``size`` words (letters and digits, lower-cased); all words as one run where there are fewer.
+
+    ``shorter`` names further sizes whose runs are added. In scripts without
+    spaces every letter is a word.
+    """
+    lower = F.lower(text)
+    words = F.array_remove(F.when(lower.rlike(_UNSPACED), F.split(lower, f"{_BETWEEN_WORDS}|(?<={_UNSPACED})|(?={_UNSPACED})"))
+                           .otherwise(F.split(lower, _BETWEEN_WORDS)), "")
 
-def word_shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """Runs of ``size`` words (letters and digits, lower-cased); all words as one run where there are fewer."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    def of_size(w: Column, n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(w) - (n - 1)), lambda i: F.array_join(F.slice(w, i, n), " "))
 
     def runs(w: Column) -> Column:
-        long = F.transform(F.sequence(F.lit(1), F.size(w) - (size - 1)), lambda i: F.array_join(F.slice(w, i, size), " "))
-        return F.when(F.size(w) >= size, long).when(F.size(w) > 0, F.array(F.array_join(w, " ")))
+        found = F.when(F.size(w) >= size, of_size(w, size)).when(F.size(w) > 0, F.array(F.array_join(w, " ")))
+        more = [F.when(F.size(w) >= n, of_size(w, n)).otherwise(F.array().cast("array<string>")) for n in shorter]
+        return F.concat(found, *more) if more else found
 
     return F.element_at(F.transform(F.array(words), runs), 1)  # the words are split once and used several times
 
@@ -49,14 +64,16 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``n_matched``, ``n_shingles`` (of the
     item) and ``containment``, one row per pair. Rows that repeat an id count
     as one text made of both. Texts that are null or hold no word, and rows
-    without an id, match nothing. An item of fewer than five words matches
-    only documents that consist of just these words.
+    without an id, match nothing. An item of fewer than five words is found
+    wherever these words stand in a row.
     """
     index = index_items(items)
-    if index.count() <= BROADCAST_ROWS:
+    words = F.size(F.split("shingle", " "))
+    rows, shorter = index.agg(F.count("*"), F.collect_set(F.when(words < SHINGLE_WORDS, words))).first()
+    if rows <= BROADCAST_ROWS:
         index = F.broadcast(index)
     found = (docs.where(F.col("doc_id").isNotNull())
-             .select("doc_id", F.explode(word_shingles(F.col("text"))).alias("shingle"))
+             .select("doc_id", F.explode(word_shingles(F.col("text"), shorter=sorted(shorter))).alias("shingle"))
              .join(index, "shingle"))
     pairs = found.groupBy("doc_id", "item_id", "n_shingles").agg(
         F.count_distinct("shingle").alias("n_matched"), F.bool_or("in_sketch").alias("candidate"))
