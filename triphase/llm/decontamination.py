@@ -1,11 +1,11 @@
-"""Search for benchmark items inside documents by size-partitioned MinHash containment.
-
-An item of n shingles that lies in a document to at least the threshold t
-shares one of its k smallest shingle hashes with it, whatever the document's
-length, once k > n - t * n. Items are partitioned by size, and each partition
-uses the k of its largest possible item. A document is a candidate for an
-item when it holds a shingle of this sketch; exact containment over all the
-item's shingles then decides. Both come out of one pass over the documents.
+"""Search for benchmark items inside documents by exact containment of their word shingles.
+
+All shingles of the documents are joined with all shingles of the items, and
+the distinct ones that a document shares with an item are counted. Each
+item's size-partitioned MinHash sketch is marked in the index: an item of n
+shingles that lies in a document to at least the threshold t shares one of
+its k smallest shingle hashes with it once k > n - t * n, with the k of the
+largest item of its partition. So the sketch never rejects what the count accepts.
 """
 
 from __future__ import annotations
