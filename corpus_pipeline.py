@@ -23,11 +23,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that three or more documents repeat, except in the last of them. Needs ``doc_id``."""
+    """Drop lines that three or more documents repeat, except in the last of them.
+
+    Documents without ``doc_id`` stay as they are and don't count.
+    """
     cleaned = lines.drop_repeated_lines(docs).drop("n_lines", "n_dropped")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

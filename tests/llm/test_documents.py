@@ -10,6 +10,7 @@ import string
 
 import pytest
 
+import corpus_pipeline
 from triphase.llm import decontamination, language, lines, neardup, passages, pieces, wordpiece
 
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -66,6 +67,14 @@ def test_repeated_lines(docs, rows):
     assert sorted(got) == sorted(want) and sum(w[3] for w in want) > 3
 
 
+def test_the_pipeline_keeps_documents_without_id(spark):
+    line = "a line that is long enough to count"
+    docs = spark.createDataFrame([(None, line), (None, None), (1, line), (2, line), (3, line)], "doc_id long, text string")
+    got = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(map(str, got)) == sorted(map(str, spark.createDataFrame(
+        [(None, line), (None, None), (1, ""), (2, ""), (3, line)], docs.schema).collect()))
+
+
 def test_perfect_hash_numbers_every_key_once():
     import numpy as np
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
