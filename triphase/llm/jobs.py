@@ -1,7 +1,8 @@
 """Ready-to-run corpus jobs over a folder of Parquet tables: ``(spark, tables_dir) -> DataFrame``.
 
 Jobs that need a tokenizer take its file as an argument; by default it is
-``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+``piece_bpe_32k.model``, or ``byte_bpe_multi_50k.tiktoken`` for scoring, in
+the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triphase.llm import decontamination, language, lines, neardup, passages, pieces, urls, vectors, wordpiece
+from triphase.llm import decontamination, language, lines, neardup, passages, pieces, scoring, urls, vectors, wordpiece
 from triphase.session import read_table
 
 
@@ -71,3 +72,10 @@ def piece_ids(spark: SparkSession, tables_dir: str, model_file: str | None = Non
     """Piece ids of every document, and whether decoding them gives its text back."""
     model = pieces.read_model(model_file or default_model_file())
     return pieces.encode_and_check(read_table(spark, tables_dir, "documents"), model)
+
+
+def text_scores(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """How likely every document is, by models that a seventh of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return scoring.score_texts(read_table(spark, tables_dir, "documents"), held_out, vocabulary_file or os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
