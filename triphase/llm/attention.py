@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 
 BLOCK = 16
-HEADS, KEY_SIZE, VALUE_SIZE = 2, 8, 64
+HEADS, KEY_SIZE, VALUE_SIZE = 2, 8, 32
 _WIDTH = HEADS * VALUE_SIZE
 _BOUND = 40  # of logits: far beyond what training reaches, and safe to take exponentials of
-_CHUNK = 256  # windows computed at once, so that they stay in the cache
+_CHUNK = 1024  # windows computed at once, so that they stay in the cache
 
 
 class AttentionModel:
@@ -89,12 +89,12 @@ class AttentionModel:
         for a in range(0, len(inputs), _CHUNK):
             own, now = targets[a:a + _CHUNK].ravel(), inputs[a:a + _CHUNK]
             span, rows = np.concatenate([inputs[a - 1], now.ravel()]), np.arange(len(own))
-            hidden = self._attend(now, self._heads(w["query"][now]), self._windows(w["key"][span]),
-                                  self._windows(w["value"][span]), first[a:a + _CHUNK])[-1]
+            hidden = self._attend(now, self._heads(w["query"][now]), self._windows(w["key"].take(span, 0)),
+                                  self._windows(w["value"].take(span, 0)), first[a:a + _CHUNK])[-1]
             powers, total = self._softmax(hidden @ w["to_class"] + w["class_bias"])
             scores = np.log(powers[rows, own // self.per_class] / total)
             for c, at in self._by_class(own):
-                powers, total = self._softmax(hidden[at] @ w["to_piece"][c] + w["piece_bias"][c])
+                powers, total = self._softmax(hidden.take(at, 0) @ w["to_piece"][c] + w["piece_bias"][c])
                 scores[at] += np.log(powers[rows[:len(at)], own[at] % self.per_class] / total)
             out[a:a + _CHUNK] = scores.reshape(-1, BLOCK)
         return out
