@@ -68,6 +68,6 @@ def test_merge_of_a_batch_with_over_a_thousand_dates(spark, scratch_dir):
     day = F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int"))
     known = {"device_id": F.col("id"), "measured_at": day.cast("timestamp"), "measured_date": day}
     batch = spark.range(1100).select(*[known.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in columns])
-    assert merge_new(spark, batch, "silver_many_dates") == 1100
-    assert merge_new(spark, batch, "silver_many_dates") == 1100
+    assert len(merge_new(spark, batch, "silver_many_dates")) == 1100
+    assert len(merge_new(spark, batch, "silver_many_dates")) == 1100
     assert spark.table("silver_many_dates").count() == 1100

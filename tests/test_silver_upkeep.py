@@ -10,7 +10,8 @@ from triphase.operators.cleaning import clean_readings, derive_load_columns
 from triphase.operators.gate import measurement_faults, write_gated
 from triphase.plans import heartbeats, repair, reports, stored_gold
 from triphase.sources.bronze import FILE_ORDER
-from triphase.sources.silver import ensure_silver_table, merge_new, read_silver
+from triphase.schemas import BRONZE_READING, SILVER_BUCKETS, SILVER_READING
+from triphase.sources.silver import compact_silver, ensure_silver_table, ensure_table, merge_new, partition_folders, read_silver
 from triphase.streaming.incremental import count_rejected, rejected_so_far
 
 NAN = float("nan")
@@ -106,13 +107,68 @@ def test_a_batch_that_runs_again_counts_once(spark, scratch_dir):
         order = [F.lit(f"bronze/year=2024/month=01/day=09/hour={hour}"), F.lit("a"), F.lit("a"), F.lit(0), F.col("line_no")]
         return raw_rows(spark, list(rows)).withColumns(dict(zip(FILE_ORDER, order))).drop("delivered_at")
 
+    dates = [dt.date(2024, 1, 1)]
     first = batch("10", reading(1, 1), reading(1, 1), reading(2, 1), {"device_id": None}, {"device_id": 5},
                   {"device_id": 5, "measured_at": "NaT"})
-    count_rejected(first, 0, table, counts)
+    count_rejected(first, 0, table, counts, dates)
     load(spark, table, [reading(1, 1)], "2024-01-10T00:00:00Z")  # the load stopped midway, so the batch runs again
-    count_rejected(first, 0, table, counts)
+    count_rejected(first, 0, table, counts, dates)
     load(spark, table, [reading(1, 1), reading(2, 1)], "2024-01-10T00:00:00Z")
-    count_rejected(batch("11", reading(2, 1), reading(3, 1)), 1, table, counts)
+    count_rejected(batch("11", reading(2, 1), reading(3, 1)), 1, table, counts, dates)
     got = {r["hour_start"].hour: (r["rows"], r["null_device"], r["null_time"], r["bad_time"], r["duplicate"], r["kept"])
            for r in rejected_so_far(spark, counts).collect()}
     assert got == {10: (6, 1, 1, 1, 1, 2), 11: (2, 0, 0, 0, 1, 1)}
+
+
+def test_a_load_computes_its_batch_once(spark, scratch_dir):
+    table, evaluated = new_silver(spark, scratch_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    raw = raw_rows(spark, [reading(d, day) for d in range(5) for day in (1, 2)] + [{"device_id": 9, "measured_at": "NaT"}])
+    batch = derive_load_columns(clean_readings(raw), "2024-01-04T00:00:00Z")
+    dates = merge_new(spark, batch.mapInArrow(counted, batch.schema), table)
+    assert dates == {dt.date(2024, 1, 1): 5, dt.date(2024, 1, 2): 5}
+    assert evaluated.value == spark.table(table).count() == 10
+    assert merge_new(spark, batch.limit(0), table) == {}
+
+
+def test_a_new_field_becomes_a_column(spark, scratch_dir):
+    table = f"silver_{uuid.uuid4().hex[:8]}"
+    old = [f for f in SILVER_READING.fields if f.name != "neutral_current"]
+    ensure_table(spark, table, f"{scratch_dir}/{table}", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in old),
+                 f"CLUSTERED BY (device_id) INTO {SILVER_BUCKETS} BUCKETS")
+    fields = [f for f in BRONZE_READING.fieldNames() if f not in ("device_id", "measured_at")]
+
+    def load_fields(rows, names, as_of):
+        merge_new(spark, derive_load_columns(clean_readings(raw_rows(spark, rows), names), as_of), table)
+
+    load_fields([reading(1, 1)], [f for f in fields if f != "neutral_current"], "2024-01-02T00:00:00Z")
+    load_fields([reading(1, 1, neutral_current=1.0), reading(2, 1, neutral_current=2.0)], fields, "2024-01-03T00:00:00Z")
+    load_fields([reading(3, 1)], [f for f in fields if f != "neutral_current"], "2024-01-04T00:00:00Z")
+    for rows in (spark.table(table), read_silver(spark, table)):
+        assert {r.device_id: (r.neutral_current, r.voltage_a, r._ingested_at.day) for r in rows.collect()} == {
+            1: (None, 220.0, 2), 2: (2.0, 220.0, 3), 3: (None, 220.0, 4)}
+
+
+def test_compaction_keeps_every_reading(spark, scratch_dir):
+    table = new_silver(spark, scratch_dir)
+    for n in range(4):
+        load(spark, table, [reading(device, 1, n) for device in range(12)] + [reading(n, 2)], f"2024-01-0{n + 3}T00:00:00Z")
+    rows = lambda t: sorted(map(str, t.select(SILVER_READING.fieldNames()).collect()))
+    before = rows(spark.table(table))
+    report = compact_silver(spark, table)
+    assert [(d.day, new <= 8, new < old) for d, old, new in report] == [(1, True, True), (2, True, False)]
+    assert rows(spark.table(table)) == rows(read_silver(spark, table)) == before
+    assert spark.table(table).where("device_id = 3").count() == 5, "files still belong to their buckets"
+    folders = partition_folders(spark, table)
+    assert [(old, new) for _, old, new in compact_silver(spark, table)] == [(new, new) for _, _, new in report]
+    assert partition_folders(spark, table) == folders, "nothing is left to do"
+    load(spark, table, [reading(99, 1), reading(1, 1)], "2024-01-09T00:00:00Z")
+    # A new session's catalog finds the compacted files, and what was loaded since.
+    spark.sql(f"DROP TABLE {table}")
+    ensure_silver_table(spark, table, f"{scratch_dir}/{table}")
+    assert spark.table(table).count() == read_silver(spark, table).count() == len(before) + 1

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from triphase.operators.cleaning import derive_load_columns
 from triphase.schemas import HEARTBEAT_DDL
+from triphase.sources.bronze import existing_hour_paths, lookback_hours
 from triphase.sources.silver import ensure_table, merge_new
 
 KEY = ["device_id", "measure_datetime"]
 
 
-def read_heartbeats(spark: SparkSession, root: str) -> DataFrame:
-    """Landed heartbeat lines with their fixed schema; malformed lines and fields are NULL."""
+def read_heartbeats(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """Heartbeat lines landed in ``folders`` with their fixed schema; malformed lines and fields are NULL."""
     reader = spark.read.schema(HEARTBEAT_DDL).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
-    return reader.option("ignoreCorruptFiles", "true").json(root)
+    return reader.option("ignoreCorruptFiles", "true").json(folders)
 
 
 def first_heartbeats(raw: DataFrame) -> DataFrame:
@@ -29,13 +30,20 @@ def first_heartbeats(raw: DataFrame) -> DataFrame:
     return keyed.select("kept.*")
 
 
-def heartbeats_to_silver(spark: SparkSession, root: str, table: str, location: str, as_of) -> int:
-    """Insert the heartbeats landed under ``root`` that ``table`` lacks; returns the event dates read.
+def heartbeats_to_silver(spark: SparkSession, root: str, table: str, location: str, as_of,
+                         lookback: int | None = 6) -> dict:
+    """Insert landed heartbeats that ``table`` lacks; returns the heartbeats read per event date.
 
-    Loading the same lines again adds nothing. Lines without a device or a time are dropped.
+    Reads the delivery hours from ``lookback`` hours before ``as_of``, as the
+    loads of readings do, or everything under ``root`` where that is None.
+    Loading the same lines again adds nothing. Lines without a device or a
+    time are dropped.
     """
     ensure_table(spark, table, location, f"{HEARTBEAT_DDL}, measured_date date, _ingested_at timestamp")
-    batch = derive_load_columns(first_heartbeats(read_heartbeats(spark, root)), as_of, "measure_datetime")
+    folders = root if lookback is None else existing_hour_paths(spark, root, lookback_hours(as_of, lookback))
+    if not folders:
+        return {}
+    batch = derive_load_columns(first_heartbeats(read_heartbeats(spark, folders)), as_of, "measure_datetime")
     return merge_new(spark, batch, table, KEY)
 
 

@@ -51,11 +51,11 @@ def load_raw(spark: SparkSession, raw: DataFrame, hours: int, table: str, as_of,
     """
     if quarantine:
         quarantine_rejects(raw, quarantine)
-    raw_obs, kept_obs = Observation("bronze_rows"), Observation("silver_candidates")
-    raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    batch = clean_bronze(raw, as_of).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
-    dates = merge_new(spark, batch, table)
-    return LoadResult(hours, raw_obs.get.get("rows", 0), kept_obs.get.get("rows", 0), dates)
+    read = Observation("bronze_rows")
+    counted = raw.observe(read, F.count(F.lit(1)).alias("rows"))
+    dates = merge_new(spark, clean_bronze(counted, as_of), table)
+    # Where nothing is kept, Spark may have skipped the observed step.
+    return LoadResult(hours, read.get["rows"] if dates else raw.count(), sum(dates.values()), len(dates))
 
 
 def load_paths(spark: SparkSession, paths: list[str], root: str, table: str, location: str,

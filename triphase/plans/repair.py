@@ -25,8 +25,9 @@ def repair_gaps(spark: SparkSession, raw: DataFrame, table: str, as_of) -> DataF
     ``as_of`` must differ from the time of every earlier load: the stamp is
     what tells repaired readings from the others, now and later.
     """
-    merge_new(spark, derive_load_columns(clean_readings(raw, PAYLOAD_FIELDS), as_of), table)
-    return repaired_hours(raw, spark.table(table), as_of)
+    batch = derive_load_columns(clean_readings(raw, PAYLOAD_FIELDS), as_of)
+    dates = merge_new(spark, batch, table)
+    return repaired_hours(raw, spark.table(table).where(F.col("measured_date").isin(list(dates))), as_of)
 
 
 def repaired_hours(raw: DataFrame, silver: DataFrame, as_of, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:

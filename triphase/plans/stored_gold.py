@@ -9,6 +9,8 @@ that are no longer pointed to stay for the storage lifecycle rule to remove.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from triphase.functions.clock import instant
 from triphase.operators.cleaning import with_clean
 from triphase.plans import gold
 from triphase.session import new_run_dir
+from triphase.sources.silver import partition_folders
 
 TABLES = ("hourly", "daily", "fleet")
 
@@ -39,12 +42,17 @@ def touched_dates(silver: DataFrame, loaded_at) -> list:
     return sorted(r[0] for r in rows.collect())
 
 
-def refresh_gold(spark: SparkSession, silver: DataFrame, database: str, loaded_at) -> list:
+def refresh_gold(spark: SparkSession, silver: DataFrame, database: str, loaded_at, dates: Iterable | None = None) -> list:
     """Renew the stored tables in ``database`` for the dates that the load at ``loaded_at`` touched.
 
-    Creates the tables if absent. Returns the dates. Running it again gives
-    the same tables. A table without files for a date (no usable readings) has no rows for it.
+    ``dates``, the event dates of the load's batch as the merge returns them,
+    keep the search for touched dates to their partitions; without them all of
+    Silver is searched. Creates the tables if absent. Returns the touched
+    dates. Running it again gives the same tables. A table without files for
+    a date (no usable readings) has no rows for it.
     """
+    if dates is not None:
+        silver = silver.where(F.col("measured_date").isin(list(dates)))
     dates = touched_dates(silver, loaded_at)
     if not dates:
         return dates
@@ -56,10 +64,13 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, database: str, loaded_a
             columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
             spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (measured_date) LOCATION '{own}'")
         rows.hint("rebalance", "measured_date").write.partitionBy("measured_date").parquet(own)
+        known = partition_folders(spark, table)
         for date in dates:
-            partition = f"PARTITION (measured_date='{date}')"
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
-            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{own}/measured_date={date}'")
+            if date in known:
+                spark.sql(f"ALTER TABLE {table} PARTITION (measured_date='{date}') SET LOCATION '{own}/measured_date={date}'")
+        new = " ".join(f"PARTITION (measured_date='{d}') LOCATION '{own}/measured_date={d}'" for d in dates if d not in known)
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD {new}")
         spark.catalog.refreshTable(table)
     return dates
 

@@ -9,22 +9,34 @@ nothing.
 Spark's Parquet tables have no transactional MERGE, so the merge is an
 anti-join against the keys already in the table followed by an append. The
 target side is pruned to the dates present in the batch before the join.
+
+Compaction writes a date's rows into fewer files in a folder of its own and
+then points the date's partition there, so it removes nothing and readers see
+either the old files or the new ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triphase.schemas import KEY, SILVER_BUCKETS, silver_ddl
+from triphase.session import new_run_dir
+
+
+#: Compaction aims at files of this size, with at least one per bucket.
+FILE_BYTES = 256 << 20
+_COMPACTED, _LIVE = "_compacted", "_LIVE"
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def ensure_silver_table(spark: SparkSession, table: str, location: str,
@@ -47,7 +59,8 @@ def ensure_table(spark: SparkSession, table: str, location: str, ddl: str, clust
     """
     if spark.catalog.tableExists(table):
         return
-    _mkdirs(spark, location)
+    fs, folder = _fs(spark, location)
+    fs.mkdirs(folder)
     db = table.rsplit(".", 1)[0] if "." in table else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
@@ -59,6 +72,24 @@ def ensure_table(spark: SparkSession, table: str, location: str, ddl: str, clust
         LOCATION '{location}'
         OPTIONS (compression 'zstd')""")
     spark.catalog.recoverPartitions(table)
+    # Dates that were compacted live elsewhere; run folders sort by time, so the last one counts.
+    live = fs.globStatus(_fs(spark, f"{location}/{_COMPACTED}/*/measured_date=*/{_LIVE}")[1]) or []
+    for folder in sorted(f.getPath().getParent().toString() for f in live):
+        _point_partition(spark, table, folder.rsplit("=", 1)[1], folder)
+
+
+def _point_partition(spark: SparkSession, table: str, date, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (measured_date='{date}')")
+    spark.sql(f"ALTER TABLE {table} PARTITION (measured_date='{date}') SET LOCATION '{folder}'")
+
+
+def partition_folders(spark: SparkSession, table: str) -> dict[dt.date, str]:
+    """The folder of each event date of ``table``, from the catalog."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    none = getattr(getattr(spark.sparkContext._jvm.scala, "None$"), "MODULE$")
+    found = spark._jsparkSession.sessionState().catalog().listPartitions(parser.parseTableIdentifier(table), none)
+    partitions = (found.apply(i) for i in range(found.size()))
+    return {dt.date.fromisoformat(p.spec().apply("measured_date")): p.location().toString() for p in partitions}
 
 
 def table_columns(spark: SparkSession, table: str) -> list[str]:
@@ -79,43 +110,135 @@ def loaded_keys(spark: SparkSession, table: str, dates: list, key: Sequence[str]
     The dates' partitions are attached first, as a load that was cut short may
     have left files there that the catalog doesn't know.
     """
-    if dates:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (measured_date='{d}')" for d in dates))
+    # Only unknown dates: some catalogs would move a known one back to its first folder.
+    known = partition_folders(spark, table)
+    new = " ".join(f"PARTITION (measured_date='{d}')" for d in dates if d not in known)
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {new}")
     spark.catalog.refreshTable(table)
     return spark.table(table).select("measured_date", *key).where(F.col("measured_date").isin(dates))
 
 
-def merge_new(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str] = KEY) -> int:
-    """Append the batch rows whose ``key`` is not yet in ``table``; returns the dates touched.
+def add_missing_columns(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Give ``table`` the columns of ``rows`` that it lacks; rows loaded earlier have NULL there."""
+    new = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name not in table_columns(spark, table)]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+        spark.catalog.refreshTable(table)
+
+
+@contextmanager
+def staged_rows(spark: SparkSession, batch: DataFrame) -> Iterator[tuple[DataFrame, dict[dt.date, int]]]:
+    """Write ``batch`` into the shared folder for the time of a load; gives its rows and their number per event date.
+
+    So the batch is parsed and deduplicated once, however often its rows are
+    used, and an executor that is lost later costs none of that work.
+    """
+    folder = new_run_dir(spark, "staged")
+    batch.write.parquet(folder)
+    rows = spark.read.schema(batch.schema).parquet(folder)
+    yield rows, {r[0]: r[1] for r in sorted(rows.groupBy("measured_date").count().collect())}
+    fs, path = _fs(spark, folder)
+    fs.delete(path, True)  # made above, by this run
+
+
+def merge_new(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str] = KEY) -> dict[dt.date, int]:
+    """Append the batch rows whose ``key`` is not yet in ``table``; returns the batch's rows per event date.
+
+    ``batch`` has one row per key. A column that the table lacks is added to
+    it, and one that the batch lacks is NULL.
+    """
+    with staged_rows(spark, batch) as (rows, dates):
+        merge_staged(spark, rows, list(dates), table, key)
+    return dates
+
+
+def merge_staged(spark: SparkSession, batch: DataFrame, dates: list[dt.date], table: str, key: Sequence[str] = KEY) -> None:
+    """``merge_new`` for rows that are staged already; the target is read for their ``dates`` only.
 
-    ``batch`` holds the table's columns and one row per key. A first pass over its
-    keys finds its event dates; the target is read for these dates only.
-    Before the write, rows are
-    rebalanced on (date, bucket): adaptive execution merges small groups
-    into one task, so a date gets about one file per bucket, and splits a
-    group that is far larger than the rest (one busy device) over several
-    tasks instead of one.
+    Before the write, rows are rebalanced on (date, bucket): adaptive
+    execution merges small groups into one task, so a date gets about one file
+    per bucket, and splits a group that is far larger than the rest (one busy
+    device) over several tasks instead of one.
     """
-    batch = batch.select(*table_columns(spark, table))
-    dates = sorted(r[0] for r in batch.select("measured_date").distinct().collect())
     if not dates:
-        return 0
+        return
+    add_missing_columns(spark, batch, table)
     new = batch.join(loaded_keys(spark, table, dates, key), ["measured_date", *key], "left_anti")
     bucket = F.pmod(F.hash("device_id"), F.lit(table_buckets(spark, table)))
     new = new.withColumn("_bucket", bucket).hint("rebalance", "measured_date", "_bucket")
-    new.select(*table_columns(spark, table)).write.insertInto(table)
+    new.select(*[F.col(c) if c in batch.columns else F.lit(None).alias(c) for c in table_columns(spark, table)]).write.insertInto(table)
     spark.catalog.refreshTable(table)
-    return len(dates)
+
+
+def _data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Names and sizes of the data files in one partition's folder."""
+    fs, path = _fs(spark, folder)
+    found = fs.listStatus(path) if fs.exists(path) else []
+    return {f.getPath().getName(): f.getLen() for f in found if not f.getPath().getName().startswith(("_", "."))}
+
+
+def compact_silver(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES) -> list[tuple[dt.date, int, int]]:
+    """Rewrite the dates of ``table`` that have more files than they need; returns (date, files before, files after).
+
+    A date needs one file per bucket, or more where files would exceed
+    ``file_bytes``. Every date is reported, rewritten or not, and rows are
+    not changed. Old files stay for the storage lifecycle rule to remove. If
+    the run stops midway, dates have either their old or their new files.
+    Don't load while it runs: a date that got new files meanwhile is left as it is.
+    """
+    buckets = table_buckets(spark, table)
+
+    def needed(size: float) -> int:
+        return buckets * max(1, -int(-size // (buckets * file_bytes)))
+
+    folders = partition_folders(spark, table)
+    before = {date: _data_files(spark, folder) for date, folder in folders.items()}
+    # A margin keeps a date whose files shrank a little from being rewritten again.
+    chosen = {date: needed(sum(files.values())) // buckets for date, files in before.items()
+              if len(files) > needed(1.5 * sum(files.values()))}
+    if chosen:
+        run = f"{_location(spark, table)}/{_COMPACTED}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+        staged = f"{table}_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE {staged} LIKE {table} LOCATION '{run}'")
+        parts = F.element_at(F.create_map(*[F.lit(x) for item in chosen.items() for x in item]), F.col("measured_date"))
+        rows = spark.table(table).where(F.col("measured_date").isin(list(chosen)))
+        split = F.pmod(F.xxhash64("measured_at"), parts)
+        (rows.repartition(buckets * sum(chosen.values()), "measured_date", F.pmod(F.hash("device_id"), F.lit(buckets)), split)
+         .select(*table_columns(spark, staged)).write.insertInto(staged))
+        spark.sql(f"DROP TABLE {staged}")  # an external table: its files stay
+        for date in chosen:
+            if _data_files(spark, folders[date]) == before[date]:
+                folder = f"{run}/measured_date={date}"
+                _point_partition(spark, table, date, folder)
+                fs, marker = _fs(spark, f"{folder}/{_LIVE}")
+                fs.create(marker).close()
+        spark.catalog.refreshTable(table)
+        folders = partition_folders(spark, table)
+    return [(date, len(before[date]), len(_data_files(spark, folder))) for date, folder in sorted(folders.items())]
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    return next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r[0] == "Location")
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
     """Silver for reports: its files split freely over the cluster, and date filters prune partitions.
 
     Read as a catalog table, a report by device takes one task per bucket,
-    however large the table is.
+    however large the table is. Dates that were compacted are read from where
+    they are now.
     """
-    location = next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r[0] == "Location")
-    return read_silver_files(spark, location, spark.table(table).schema)
+    location, schema, moved = _location(spark, table), spark.table(table).schema, {}
+    for date, folder in partition_folders(spark, table).items():
+        if f"/{_COMPACTED}/" in folder:
+            moved.setdefault(folder.rsplit("/", 1)[0], []).append(date)
+    rows = read_silver_files(spark, location, schema)
+    if moved:
+        rows = rows.where(~F.col("measured_date").isin([d for dates in moved.values() for d in dates]))
+    for run, dates in moved.items():
+        rows = rows.union(read_silver_files(spark, run, schema).where(F.col("measured_date").isin(dates)))
+    return rows
 
 
 def read_silver_files(spark: SparkSession, location: str, schema) -> DataFrame:
