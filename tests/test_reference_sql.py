@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from triphase import jobs
-from triphase.operators import cleaning, devices, electrical, gate, quality
+from triphase.operators import cleaning, devices, electrical, gate, quality, timeline
 from triphase.plans import gold, reports
 from triphase.sources import bronze
 
@@ -60,6 +60,10 @@ CASES = [
     (jobs.operating_envelope, electrical.OPERATING_ENVELOPE_SQL, False),
     (jobs.heartbeat_completeness, devices.HEARTBEAT_COMPLETENESS_SQL, False),
     (jobs.fleet_load_curve, reports.FLEET_LOAD_CURVE_SQL, False),
+    (jobs.outage_episodes, timeline.OUTAGE_EPISODES_SQL, False),
+    (jobs.reading_device_state, timeline.READING_DEVICE_STATE_SQL, False),
+    (jobs.gap_filled_energy, timeline.GAP_FILLED_ENERGY_SQL, False),
+    (jobs.voltage_fault_episodes, timeline.VOLTAGE_FAULT_EPISODES_SQL, False),
     (jobs.silver_quality_gate, gate.MEASUREMENT_FAULTS_SQL, False),
 ]
 

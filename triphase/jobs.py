@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from triphase.functions.clock import instant
 from triphase.functions.timeparse import hour_start, parse_instant
-from triphase.operators import cleaning, devices, electrical, gate, quality
-from triphase.plans import gold, reports
+from triphase.operators import cleaning, devices, electrical, gate, patterns, quality, timeline
+from triphase.plans import gold, percentiles, reports
 from triphase.schemas import READING_FIELDS
 from triphase.session import new_run_dir, read_table, read_table_stream, use_utc
 from triphase.sources import bronze, encode
@@ -80,6 +80,46 @@ def fleet_load_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fleet_load_curve(_clean(spark, tables_dir, [gold.POWER]))
 
 
+def outage_episodes(spark: SparkSession, tables_dir: str, outage_seconds: float = 300) -> DataFrame:
+    """Each device's outages, and the heartbeats it still sent meanwhile."""
+    return timeline.outage_episodes(_clean(spark, tables_dir, []), _table(spark, tables_dir, "heartbeats"), outage_seconds)
+
+
+def reading_device_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the firmware and boot time that its device last reported before it."""
+    return timeline.reading_device_state(_clean(spark, tables_dir, [gold.POWER]), _table(spark, tables_dir, "heartbeats"))
+
+
+def gap_filled_energy(spark: SparkSession, tables_dir: str, max_gap_seconds: float = 900) -> DataFrame:
+    """Daily energy per device with short gaps filled in and long ones left out."""
+    return timeline.gap_filled_energy(_clean(spark, tables_dir, [gold.POWER]), max_gap_seconds)
+
+
+def voltage_fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when voltages were out of band, and how many devices were out together."""
+    return timeline.voltage_fault_episodes(_clean(spark, tables_dir, ["voltage_a", "voltage_b", "voltage_c"]),
+                                           _table(spark, tables_dir, "device_configs"))
+
+
+def load_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady daily load per device, and the shifts between them."""
+    return patterns.load_levels(_clean(spark, tables_dir, [gold.POWER]))
+
+
+def load_forecast(spark: SparkSession, tables_dir: str, as_of="2024-03-10T00:00:00Z") -> DataFrame:
+    """Each device's expected power in the 24 hours from ``as_of`` on, from what was delivered by then."""
+    delivered = _raw(spark, tables_dir).where(F.col("delivered_at") < instant(as_of))
+    return patterns.load_forecast(cleaning.clean_readings(delivered, [gold.POWER]), as_of)
+
+
+def voltage_percentile_store(spark: SparkSession, tables_dir: str, from_date="2024-03-05", to_date="2024-03-09",
+                             store: str | None = None) -> DataFrame:
+    """Store daily voltage summaries, and answer a range of dates from them."""
+    store = store or f"{new_run_dir(spark, 'percentiles')}/daily"
+    percentiles.store_daily_summaries(_clean(spark, tables_dir, ["voltage_a"]), store)
+    return percentiles.voltage_percentiles(spark, store, from_date, to_date)
+
+
 def register_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the three summaries as views over the clean readings; rows per view."""
     silver = _clean(spark, tables_dir, gold.DAILY_COLUMNS)
