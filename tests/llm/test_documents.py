@@ -167,6 +167,27 @@ def test_contamination(spark, docs, rows):
     assert pairs == {(5, 0, 36, 36), (5, 1, 31, 36), *((i, 3, 1, 1) for i in short)}
 
 
+@pytest.mark.parametrize("block_rows", [7, decontamination.BLOCK_ROWS])
+def test_contamination_by_comparing_all_pairs(spark, block_rows):
+    rng = random.Random(12)
+    items = [[f"w{rng.randint(0, 400)}" for _ in range(rng.randint(5, 60))] for _ in range(40)]
+    docs = []
+    for i in range(80):  # made-up documents, each with part of an item, some of it changed
+        words = list(items[i % 40])
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = "changed"
+        words = words[:max(1, int(len(words) * rng.choice([1, 0.9, 0.78, 0.6])))]
+        docs.append([*(f"w{rng.randint(0, 400)}" for _ in range(30)), *words, "end"])
+    sets = [[{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts] for texts in (docs, items)]
+    want = {(d, i, len(x & y), len(y)) for d, x in enumerate(sets[0]) for i, y in enumerate(sets[1])
+            if len(x & y) * 100 >= len(y) * 75}
+    frame = lambda key, rows: spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(rows)], f"{key} long, text string, shingle string")
+    got = decontamination.find_contamination(frame("doc_id", docs), frame("item_id", items), block_rows)
+    assert {tuple(r)[:4] for r in got.collect()} == want and 10 < len(want) < 75
+    for d, i in ((docs, []), ([], items)):
+        assert decontamination.find_contamination(frame("doc_id", docs).limit(len(d)), frame("item_id", items).limit(len(i))).isEmpty()
+
+
 def test_short_and_unspaced_items_inside_longer_documents(spark):
     texts = ["it says One, two three here", "one three two", "two", "昨日は日本語の試験問題を読みました。", "日本の試験"]
     items = ["one two three", "TWO", "日本語の試験問題", "試験"]
