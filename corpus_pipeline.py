@@ -40,8 +40,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    Items of fewer than eight words are too common to condemn a document.
+    """
+    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark")).where("n_shingles >= 4")
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
