@@ -46,3 +46,17 @@ def test_approximate_device_count_within_five_percent(spark, tables, scale):
     assert set(approx) == set(exact)
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.05 * n
+
+
+def test_quartiles_of_crowded_values_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from triphase.functions import quantiles
+    # All values within 1 % of each other, so in one or two buckets.
+    values = spark.range(200_001).select((1000 + F.col("id") / 20_000).alias("v"))
+    assert tuple(quantiles.exact_quantiles(values, "v", [0.0, 0.25, 0.5, 1.0]).first()) == (1000.0, 1002.5, 1005.0, 1010.0)
+    pairs = values.select("v", F.lit(1).alias("c"), F.floor(F.log1p("v") * quantiles.BUCKETS_PER_E).alias("b"))
+    crowded = quantiles._holding(pairs, "b", F.lit(0), [], [0.5])
+    assert crowded.count() > 50_000
+    cut = crowded.withColumn("s", F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * (quantiles.SLICES - 1)))
+    assert quantiles._holding(cut, "s", F.col("_outer"), ["b"], [0.5]).count() < 100, "what is sorted at once stays small"
