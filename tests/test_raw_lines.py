@@ -101,3 +101,19 @@ def test_line_rejects_match_python_classes(spark, tables, scale):
 
 def test_bronze_read_job_reads_the_lines_table(spark, tables):
     assert jobs.bronze_read(spark, tables["sf0.01"]).columns == ["object_key", "line_no", *READING_FIELDS]
+
+
+def test_landed_files_and_line_tables_read_alike(spark, tables, scratch_dir):
+    from triphase.sources import bronze
+    # Made-up lines with every kind of wrong field, next to those of the odd table.
+    odd = ['{"device_id": 1, "measured_at": 5, "mac_address": {"a": 1}, "voltage_a": "NaN"}', '{"device_id": "1", "voltage_a": "2.5"}',
+           '{"device_id": 1.5, "voltage_b": NaN, "measured_at": "2024-01-01T00:00:00Z"}', '{"device_id": 7} {"device_id": 8}',
+           '{"device_id', "[1]", "  ", "", "null", '{"timezone": 99999999999, "mac_address": "x\\u00e9"}']
+    when = dt.datetime(2024, 1, 1)
+    lines = read_table(spark, tables["odd"], "meter_lines").select("object_key", "line_no", "delivered_at", "line").union(
+        spark.createDataFrame([("odd", i, when, x) for i, x in enumerate(odd)], "object_key string, line_no int, delivered_at timestamp, line string"))
+    bronze.land_bronze(lines, f"{scratch_dir}/bronze")
+    want = sorted(str(tuple(r)) for r in bronze_read_lines(lines).select(READING_FIELDS).collect())
+    for landed in (bronze.read_bronze(spark, [f"{scratch_dir}/bronze"]), bronze.read_bronze_hours(spark, f"{scratch_dir}/bronze")):
+        assert landed.columns == [*READING_FIELDS, *bronze.FILE_ORDER]
+        assert sorted(str(tuple(r)) for r in landed.select(READING_FIELDS).collect()) == want

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from triphase.functions.timeparse import hour_start, is_instant, parse_instant, seconds_between
 from triphase.operators.cleaning import DELIVERY_ORDER, first_per_key
-from triphase.schemas import BRONZE_READING, MEASUREMENTS, READING_FIELDS
+from triphase.schemas import MEASUREMENTS, READING_FIELDS
+from triphase.sources.bronze import BLANK_LINE, CORRUPT, parse_lines
 
 
 def _count_if(cond: Column, name: str) -> Column:
@@ -151,35 +151,6 @@ def delivery_lag_report(raw: DataFrame, late_after_s: float = 3600.0) -> DataFra
             .where(F.col("rows") > 0))
 
 
-BLANK_LINE = r"^\s*$"
-CORRUPT = "_corrupt_record"
-# Text fields are read as they are in the JSON, since a number or an object would also pass as text.
-BRONZE_WITH_CORRUPT = T.StructType(
-    [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in BRONZE_READING]
-    + [T.StructField(CORRUPT, T.StringType())])
-TEXT_FIELDS = [f.name for f in BRONZE_READING if f.dataType == T.StringType()]
-# A measurement sent as text; the parser would take these few words for numbers.
-QUOTED_NON_FINITE = r'("(?:' + "|".join(MEASUREMENTS) + r')"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
-
-
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse JSON text lines with the fixed reading schema, as the JSON reader does.
-
-    Adds ``r`` (the 37 fields, plus the raw text in ``_corrupt_record`` when
-    the line or a field did not fit) next to the input columns. A field of
-    the wrong JSON type is NULL and the rest of the row stays; only the first
-    object on a line is read.
-    """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    line = F.col(line_col)
-    line = F.when(line.rlike('"[+-]?(NaN|INF|Infinity)"'), F.regexp_replace(line, QUOTED_NON_FINITE, "$1null")).otherwise(line)
-    parsed = lines.withColumn("r", F.from_json(line, BRONZE_WITH_CORRUPT, opts))
-    is_text = lambda f: F.schema_of_variant(f"r.{f}") == "STRING"
-    return parsed.withColumn("r", F.col("r").withField(TEXT_FIELDS[0], F.when(
-        is_text(TEXT_FIELDS[0]), F.col(f"r.{TEXT_FIELDS[0]}").cast("string"))).withField(TEXT_FIELDS[1], F.when(
-            is_text(TEXT_FIELDS[1]), F.col(f"r.{TEXT_FIELDS[1]}").cast("string"))))
-
-
 def _all_fields_null() -> Column:
     cond = None
     for f in READING_FIELDS:

@@ -15,16 +15,46 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triphase.functions.clock import date_lit, utc_datetime
 from triphase.functions.timeparse import utc_date, utc_hour
-from triphase.schemas import BRONZE_READING
+from triphase.schemas import BRONZE_READING, MEASUREMENTS
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
 # Delivery order of a line read from files: its hour folder, when its file was landed, the file, block and position.
 FILE_ORDER = ["_source_folder", "_source_landed", "_source_file", "_source_block", "_source_pos"]
 
 
+BLANK_LINE = r"^\s*$"
+CORRUPT = "_corrupt_record"
+# Text fields are read as they are in the JSON, since a number or an object would also pass as text.
+BRONZE_WITH_CORRUPT = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in BRONZE_READING]
+    + [T.StructField(CORRUPT, T.StringType())])
+TEXT_FIELDS = [f.name for f in BRONZE_READING if f.dataType == T.StringType()]
+# A measurement sent as text; the parser would take these few words for numbers.
+QUOTED_NON_FINITE = r'("(?:' + "|".join(MEASUREMENTS) + r')"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+
+
+def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse JSON text lines with the fixed reading schema, as the JSON reader does.
+
+    Adds ``r`` (the 37 fields, plus the raw text in ``_corrupt_record`` when
+    the line or a field did not fit) next to the input columns. A field of
+    the wrong JSON type is NULL and the rest of the row stays; only the first
+    object on a line is read.
+    """
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    line = F.col(line_col)
+    line = F.when(line.rlike('"[+-]?(NaN|INF|Infinity)"'), F.regexp_replace(line, QUOTED_NON_FINITE, "$1null")).otherwise(line)
+    parsed = lines.withColumn("r", F.from_json(line, BRONZE_WITH_CORRUPT, opts))
+    is_text = lambda f: F.schema_of_variant(f"r.{f}") == "STRING"
+    return parsed.withColumn("r", F.col("r").withField(TEXT_FIELDS[0], F.when(
+        is_text(TEXT_FIELDS[0]), F.col(f"r.{TEXT_FIELDS[0]}").cast("string"))).withField(TEXT_FIELDS[1], F.when(
+            is_text(TEXT_FIELDS[1]), F.col(f"r.{TEXT_FIELDS[1]}").cast("string"))))
+
+
 def file_order() -> list[Column]:
     """The delivery order of a file's lines, but for the position in the block.
 
@@ -102,6 +132,12 @@ def empty_bronze(spark: SparkSession) -> DataFrame:
                      F.lit(None).cast("bigint").alias("_source_pos"))
 
 
+def typed_readings(files: DataFrame) -> DataFrame:
+    """Text lines of files (``value``) as readings with their file order; blank lines are skipped."""
+    parsed = parse_lines(files.where(~F.col("value").rlike(BLANK_LINE)).select("value", *file_order()), "value")
+    return parsed.select("r.*", *FILE_ORDER[:-1]).drop(CORRUPT)
+
+
 def read_bronze(spark: SparkSession, paths: list[str], root: str | None = None) -> DataFrame:
     """Read raw JSON lines with the fixed 37-field schema; no schema inference.
 
@@ -112,15 +148,10 @@ def read_bronze(spark: SparkSession, paths: list[str], root: str | None = None)
     """
     if not paths:
         return empty_bronze(spark)
-    reader = (spark.read.schema(BRONZE_READING)
-              .option("mode", "PERMISSIVE")
-              .option("ignoreCorruptFiles", "true")
-              .option("ignoreMissingFiles", "true"))
+    reader = spark.read.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
     if root:
         reader = reader.option("basePath", root)
-    df = reader.json(paths)
-    return df.select(*BRONZE_READING.fieldNames(),
-                     *file_order(), F.monotonically_increasing_id().alias("_source_pos"))
+    return typed_readings(reader.text(paths)).withColumn("_source_pos", F.monotonically_increasing_id())
 
 
 def _hour_key(hour: dt.datetime) -> int:
@@ -136,16 +167,14 @@ def read_bronze_hours(spark: SparkSession, root: str, first=None, last=None) ->
     """
     if not path_exists(spark, root):
         return empty_bronze(spark)
-    df = (spark.read.schema(BRONZE_READING).option("mode", "PERMISSIVE")
-          .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-          .option("basePath", root).json(root))
+    df = (spark.read.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+          .option("basePath", root).text(root))
     key = ((F.col("year") * 100 + F.col("month")) * 100 + F.col("day")) * 100 + F.col("hour")
     if first is not None:
         df = df.where(key >= F.lit(_hour_key(utc_datetime(first))))
     if last is not None:
         df = df.where(key <= F.lit(_hour_key(utc_datetime(last))))
-    return df.select(*BRONZE_READING.fieldNames(),
-                     *file_order(), F.monotonically_increasing_id().alias("_source_pos"))
+    return typed_readings(df).withColumn("_source_pos", F.monotonically_increasing_id())
 
 
 def with_hour_parts(lines: DataFrame, delivered_col: str = "delivered_at") -> DataFrame:
