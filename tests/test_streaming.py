@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from triphase.sources.bronze import read_landed
 from triphase.streaming.landing import stream_land_bronze
@@ -42,6 +43,22 @@ def test_streamed_landing_keeps_every_line_once(spark, scratch_dir):
                           ("2024", "01", "16", "15", '{"device_id": 1}'), ("2024", "01", "16", "15", '{"device_id": 1}')])
 
 
+def test_a_flush_adds_few_files_to_an_hour(spark, scratch_dir):
+    schema, hour = "delivered_at timestamp, line string", dt.datetime(2024, 1, 15, 9)
+    rows = [(hour + dt.timedelta(minutes=20 * i), f"line {i}") for i in range(6)]  # three in each of two hours
+    spark.createDataFrame(rows * 4, schema).repartition(12).write.parquet(f"{scratch_dir}/feed")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # one task per file
+    try:
+        stream_land_bronze(spark.readStream.schema(schema).parquet(f"{scratch_dir}/feed"), f"{scratch_dir}/landed",
+                           f"{scratch_dir}/ck", available_now=True, files_per_hour=2).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    landed = read_landed(spark, f"{scratch_dir}/landed")
+    assert landed.count() == 24
+    files = landed.select("hour", F.input_file_name().alias("file")).distinct().groupBy("hour").count().collect()
+    assert len(files) == 2 and all(f["count"] <= 2 for f in files)
+
+
 def test_incremental_load_resumes_and_takes_old_events(spark, scratch_dir):
     import gzip
     import json
