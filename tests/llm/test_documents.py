@@ -8,6 +8,8 @@ import random
 import re
 import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -75,8 +77,16 @@ def test_the_pipeline_keeps_documents_without_id(spark):
         [(None, line), (None, None), (1, ""), (2, ""), (3, line)], docs.schema).collect()))
 
 
+def test_lines_that_share_a_hash_are_not_mixed_up():
+    shared = np.array([(7, 1), (7, 2), (8, 5)], lines._LINE)  # two different lines under hash 7
+    sent = pa.table({"text_group": pa.array([0], pa.int32()), "lines": [shared.tobytes()],
+                     "counts": [np.array([2, 9, 3], np.int32).tobytes()],
+                     "last_docs": [np.array([10, 20, 30], np.int64).tobytes()]})
+    answer = lines._prober(3)(sent).to_pylist()
+    assert answer == [{"text_group": 0, "lines": shared[2:].tobytes(), "last_docs": np.array([30], np.int64).tobytes()}]
+
+
 def test_perfect_hash_numbers_every_key_once():
-    import numpy as np
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     assert sorted(lines.PerfectHash(keys)(keys)) == list(range(5000))
 

@@ -22,6 +22,8 @@ from triphase.llm.hashing import mix
 MIN_CHARS = 20
 MIN_DOCS = 3
 _SPACE = b" \t\n\x0b\x0c\r"
+#: A line is looked up by one half of its digest; ``mark``, from the other half, tells lines apart that share the first.
+_LINE = np.dtype([("hash", "<u8"), ("mark", "<u4")])
 
 
 class PerfectHash:
@@ -55,14 +57,14 @@ class PerfectHash:
         return out
 
 
-def _long_keys(text: str | None, min_chars: int) -> tuple[list[bytes], list[int]]:
-    """A text's lines, and per line the hash of its key, or -1 where the key is too short to judge."""
+def _long_keys(text: str | None, min_chars: int) -> tuple[list[bytes], list[bytes | None]]:
+    """A text's lines, and per line the packed ``_LINE`` of its key, or None where the key is too short to judge."""
     lines, keys = (text or "").encode("utf-8", "surrogatepass").split(b"\n"), []
     for line in lines:
         key = line.strip(_SPACE).lower()
         # A code point takes at most 4 bytes, so only keys in between are counted exactly.
         long = len(key) >= 4 * min_chars or len(key) >= min_chars and len(key.decode("utf-8", "replace")) >= min_chars
-        keys.append(xxhash.xxh3_64_intdigest(key) if long else -1)
+        keys.append(xxhash.xxh3_128_digest(key)[:_LINE.itemsize] if long else None)
     return lines, keys
 
 
@@ -71,11 +73,11 @@ def _sender(shards: int, min_chars: int):
     def send(table: pa.Table) -> pa.Table:
         found, docs = [], []
         for doc, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()):
-            own = {k for k in _long_keys(text, min_chars)[1] if k >= 0}
+            own = {k for k in _long_keys(text, min_chars)[1] if k}
             found += own
             docs += [doc] * len(own)
-        found, docs = np.array(found, np.uint64), np.array(docs, np.int64)
-        order = np.lexsort((docs, found, found % np.uint64(shards)))
+        found, docs = np.frombuffer(b"".join(found), _LINE), np.array(docs, np.int64)
+        order = np.lexsort((docs, found["mark"], found["hash"], found["hash"] % np.uint64(shards)))
         found, docs = found[order], docs[order]
         fresh = np.ones(len(found), bool)  # rows that repeat a document count once
         fresh[1:] = (found[1:] != found[:-1]) | (docs[1:] != docs[:-1])
@@ -83,7 +85,7 @@ def _sender(shards: int, min_chars: int):
         first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]]) if len(found) else np.empty(0, np.int64)
         ends = np.r_[first[1:], len(found)] if len(found) else first
         lines, last, count = found[first], docs[ends - 1] if len(found) else docs, (ends - first).astype(np.int32)
-        shard = (lines % np.uint64(shards)).astype(np.int32)
+        shard = (lines["hash"] % np.uint64(shards)).astype(np.int32)
         cut = np.r_[np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]), len(lines)] if len(lines) else [0]
         parts = list(zip(cut[:-1], cut[1:]))
         return pa.table({
@@ -98,21 +100,22 @@ def _sender(shards: int, min_chars: int):
 def _prober(min_docs: int):
     """Index one shard's lines and answer every group's probes: lines to drop, and the document that keeps each."""
     def probe(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, np.uint64) for x in table["lines"].to_pylist()]
+        sent = [np.frombuffer(x, _LINE) for x in table["lines"].to_pylist()]
         lines = np.concatenate(sent)
-        distinct = np.unique(lines)
+        distinct = np.unique(lines["hash"])
         index = PerfectHash(distinct)
-        number = index(lines)
-        fingerprint = np.zeros(len(distinct), np.uint32)
-        fingerprint[index(distinct)] = mix(distinct, 99).astype(np.uint32)
+        number = index(lines["hash"])
+        fingerprint = np.full(len(distinct), np.iinfo(np.uint32).max, np.uint32)
+        np.minimum.at(fingerprint, number, lines["mark"])
+        own = fingerprint[number] == lines["mark"]
         count = np.zeros(len(distinct), np.int64)
-        np.add.at(count, number, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32))
+        np.add.at(count, number[own], np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)[own])
         last = np.full(len(distinct), np.iinfo(np.int64).min)
-        np.maximum.at(last, number, np.frombuffer(b"".join(table["last_docs"].to_pylist()), np.int64))
+        np.maximum.at(last, number[own], np.frombuffer(b"".join(table["last_docs"].to_pylist()), np.int64)[own])
         groups, drops, keepers = [], [], []
         for group, own in zip(table["text_group"].to_pylist(), sent):
-            at = index(own)
-            drop = (fingerprint[at] == mix(own, 99).astype(np.uint32)) & (count[at] >= min_docs)
+            at = index(own["hash"])
+            drop = (fingerprint[at] == own["mark"]) & (count[at] >= min_docs)
             if drop.any():
                 groups.append(group)
                 drops.append(own[drop].tobytes())
@@ -125,9 +128,10 @@ def _prober(min_docs: int):
 def _dropper(columns: list[str], min_chars: int):
     """Rebuild each text of a group without the lines that a later document keeps."""
     def drop(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        keeper: dict[int, int] = {}
+        keeper: dict[bytes, int] = {}
         for lines, last in zip(answers["lines"].to_pylist(), answers["last_docs"].to_pylist()):
-            keeper.update(zip(np.frombuffer(lines, np.uint64).tolist(), np.frombuffer(last, np.int64).tolist()))
+            packed = (lines[a:a + _LINE.itemsize] for a in range(0, len(lines), _LINE.itemsize))
+            keeper.update(zip(packed, np.frombuffer(last, np.int64).tolist()))
         texts, n_lines, n_dropped = [], [], []
         for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
             lines, keys = _long_keys(text, min_chars)
@@ -151,7 +155,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
 
     A null text is one empty line and stays null. Rows without ``doc_id`` are
     left out. Rows that repeat a ``doc_id`` count as one document and each
-    give a row. No documents give no rows.
+    give a row. No documents give no rows. Should two different lines share a
+    64-bit hash, only one of them is judged and the other stays.
     """
     docs = docs.drop("n_lines", "n_dropped", "text_group")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()),
