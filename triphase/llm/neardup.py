@@ -24,9 +24,9 @@ from triphase.session import shared_dir
 
 THRESHOLD_PERCENT = 75
 TOKENS = 64
-#: At 75 % similarity a tree's first branching keeps a pair together with probability 0.81, three in a row with 0.53.
+#: At 75 % similarity a branching keeps a pair together with probability 0.81, three in a row with 0.53.
 TREES = 10
-DEPTH = 4
+DEPTH = 3
 SMALL_NODE = 128
 #: Sketches that agree in so many tokens may belong to sets at the threshold (4.6 standard deviations below it).
 SIMILAR_TOKENS = 32
@@ -59,7 +59,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "sketch": pa.array(sketches, pa.binary())})
 
 
-def _branch(nodes: np.ndarray, docs: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+def _branch(nodes: np.ndarray, docs: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Send each document on from its node along the node's chosen tokens: one, or two in a third of the nodes."""
     chosen = mix(nodes, 1)
     first, second = chosen % np.uint64(TOKENS), (chosen >> np.uint64(16)) % np.uint64(TOKENS)
@@ -68,8 +68,11 @@ def _branch(nodes: np.ndarray, docs: np.ndarray, sketches: np.ndarray) -> pa.Rec
         value = sketches[rows, token[rows].astype(np.int64)].astype(np.uint64)
         out.append((mix(nodes[rows] ^ mix(token[rows] * np.uint64(256) + value, 2)), rows))
     rows = np.concatenate([r for _, r in out])
-    return pa.record_batch({"node": np.concatenate([n for n, _ in out]).view(np.int64), "doc_id": docs[rows],
-                            "sketch": _rows_of_bytes(sketches[rows])})
+    return np.concatenate([n for n, _ in out]), docs[rows], sketches[rows]
+
+
+def _node_rows(nodes: np.ndarray, docs: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": nodes.view(np.int64), "doc_id": docs, "sketch": _rows_of_bytes(sketches)})
 
 
 def _rows_of_bytes(rows: np.ndarray) -> pa.Array:
@@ -78,11 +81,15 @@ def _rows_of_bytes(rows: np.ndarray) -> pa.Array:
 
 
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put every document at the root of each tree and take the first branching there."""
+    """Put every document at the root of each tree and take the first two branchings there.
+
+    The first alone leads to a few thousand nodes, however many documents there are.
+    """
     for batch in batches:
         docs, sketches = batch["doc_id"].to_numpy(), _bytes_of_rows(batch["sketch"])
         for tree in range(TREES if len(docs) else 0):
-            yield _branch(np.full(len(docs), mix(np.array([tree], np.uint64), 3)[0]), docs, sketches)
+            root = np.full(len(docs), mix(np.array([tree], np.uint64), 3)[0])
+            yield _node_rows(*_branch(*_branch(root, docs, sketches)))
 
 
 def _bytes_of_rows(column: pa.Array) -> np.ndarray:
@@ -148,7 +155,7 @@ def _grow(last: bool):
             if found:
                 yield links(found)
             if onward.any() and not last:
-                yield _branch(nodes[onward], docs[onward], sketches[onward])
+                yield _node_rows(*_branch(nodes[onward], docs[onward], sketches[onward]))
     return grow
 
 
