@@ -56,6 +56,26 @@ def test_no_texts_to_learn_from_or_to_score(spark, vocabulary_file):
     assert scoring.score_texts(docs.limit(0), F.lit(False), vocabulary_file).collect() == []
 
 
+def test_the_model_learns_from_all_text(spark):
+    texts = {i: f"{i} " * (20_000 + 7 * i) for i in range(150)} | {150: "long \u00e9 " * 60_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = scoring._stretches(docs, 3, 4).collect()
+    assert {(r["round"], r.trainer) for r in rows} == {(i, k) for i in range(3) for k in range(4)}
+    found = {i: [r for r in sorted(rows, key=lambda r: r["at"]) if r.doc_id == i] for i in texts}
+    assert {i: "".join(r.text for r in own) for i, own in found.items()} == texts
+    assert all([r.ends for r in own] == [False] * (len(own) - 1) + [True] for own in found.values())
+
+
+def test_training_in_many_parts_gives_one_model(spark, vocabulary_file, monkeypatch):
+    monkeypatch.setattr(scoring, "TRAINER_BYTES", 30_000)
+    texts = [(i, "one two three four five six seven " * 30) for i in range(100)]
+    ranks = scoring.read_ranks(vocabulary_file)
+    model = attention.AttentionModel(scoring.CLASSES, scoring.PER_CLASS)
+    fresh = model.pack()
+    model.unpack(scoring.train_model(spark.createDataFrame(texts, "doc_id long, text string"), ranks))
+    assert np.isfinite(model.pack()).all() and not np.array_equal(model.pack(), fresh)
+
+
 def _model_and_blocks():
     model, rng = attention.AttentionModel(4, 4), np.random.default_rng(1)
     model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}

@@ -2,10 +2,9 @@
 
 A text is its words (lower-cased A-Z, split at white space) and one end. The
 model reads them as subword ids of a given byte-level vocabulary. It learns
-from a fixed share of all training text by parameter averaging: in each round
-every trainer starts from the same weights, learns from its own stretches of
-text, and the mean of all results starts the next round. Word frequencies
-come from all training text.
+from all training text by parameter averaging: in each round every trainer
+starts from the same weights, learns from its own texts, and the mean of all
+results starts the next round. Word frequencies come from all training text too.
 """
 
 from __future__ import annotations
@@ -24,12 +23,12 @@ from triphase.llm.hashing import text_blocks, words
 from triphase.session import new_run_dir
 
 CLASSES, PER_CLASS = 32, 64
-#: The attention model learns from this share of the training text, but from all of a text of up to ``LEAST_BYTES``.
-TRAIN_SHARE = 1 / 64
-LEAST_BYTES = 4 << 20
+#: Text that one trainer learns from in a round. Training text of up to this size is gone through in every round.
+TRAINER_BYTES = 8 << 20
 #: Learning rate of each round; in a round a trainer goes through its text until it has seen so many windows.
 RATES, LEAST_WINDOWS = (0.02, 0.01, 0.005), 20_000
-_STRETCH = 1000  # code points
+_STRETCH = 100_000  # code points
+_STEPS = 300  # a trainer takes about so many, with 64 to 1024 windows each
 _PARTS = 32
 _END = 0  # stands for the end among the hashes of words
 
@@ -59,16 +58,17 @@ def read_ranks(vocabulary_file: str, size: int = CLASSES * PER_CLASS - 1) -> dic
     return {base64.b64decode(piece): int(rank) for piece, rank in rows if int(rank) < size}
 
 
-def _stretches(docs: DataFrame, share: float, trainers: int) -> DataFrame:
-    """Stretches of text, drawn evenly by a hash: ``trainer``, ``text``, and whether it starts and ends its document."""
-    length = F.length("text")
-    drawn = F.filter(F.sequence(F.lit(0), F.floor(length / _STRETCH).cast("int")),
-                     lambda i: F.pmod(F.xxhash64("doc_id", i), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", "text", F.explode(drawn).alias("at"))
+def _stretches(docs: DataFrame, rounds: int, trainers: int) -> DataFrame:
+    """All text, dealt evenly: ``round``, ``trainer``, ``doc_id``, ``at``, ``text``, and whether it ``ends`` its document.
+
+    A text is one row, or several where it is longer than a stretch.
+    """
+    last = F.floor((F.length("text") - 1) / _STRETCH).cast("int")
+    rows = docs.select("doc_id", "text", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("at"))
     return rows.select(
+        F.pmod(F.xxhash64("doc_id", "at"), F.lit(rounds)).cast("int").alias("round"),
         F.pmod(F.xxhash64("at", "doc_id"), F.lit(trainers)).cast("int").alias("trainer"), "doc_id", "at",
-        F.substring("text", F.col("at") * _STRETCH + 1, F.lit(_STRETCH)).alias("text"),
-        (F.col("at") == 0).alias("starts"), ((F.col("at") + 1) * _STRETCH > length).alias("ends"))
+        F.substring("text", F.col("at") * _STRETCH + 1, F.lit(_STRETCH)).alias("text"), (F.col("at") == F.col("last")).alias("ends"))
 
 
 def _trainer(ranks: dict[bytes, int], weights: np.ndarray | None, rate: float):
@@ -78,16 +78,14 @@ def _trainer(ranks: dict[bytes, int], weights: np.ndarray | None, rate: float):
         model, subwords, found = AttentionModel(CLASSES, PER_CLASS), Subwords(ranks), []
         if weights is not None:
             model.unpack(weights)
-        starts, ends = (table[c].to_numpy() for c in ("starts", "ends"))
+        ends = table["ends"].to_numpy()
         for row, offsets, data in text_blocks(table["text"]):
             begin, end, hashes, first_word = words(offsets, data)
             pieces, of_word = subwords(data.tobytes(), begin, end, hashes)
             inputs, first, targets, counted, block = cut_blocks(pieces, of_word[first_word], model.end)
-            # What stands before and behind a stretch is not known: its first block is context, and it has no end.
-            own = slice(row, row + len(offsets) - 1)
-            counted[block[:-1][~starts[own]]] = False
-            length = np.diff(of_word[first_word])
-            counted[(block[:-1] + length // BLOCK)[~ends[own]], (length % BLOCK)[~ends[own]]] = False
+            # A stretch that its document goes on behind has no end to learn.
+            length, goes_on = np.diff(of_word[first_word]), ~ends[row:row + len(offsets) - 1]
+            counted[(block[:-1] + length // BLOCK)[goes_on], (length % BLOCK)[goes_on]] = False
             windows = np.concatenate([np.roll(inputs, 1, axis=0), inputs], axis=1)
             used = counted.any(1)
             found.append([x[used] for x in (windows, first, targets, counted)])
@@ -95,7 +93,7 @@ def _trainer(ranks: dict[bytes, int], weights: np.ndarray | None, rate: float):
         n, rng = len(windows), np.random.default_rng(0)
         if n:
             order = np.concatenate([rng.permutation(n) for _ in range(-(-LEAST_WINDOWS // n))])
-            model.fit(windows[order], first[order], targets[order], counted[order], rate)
+            model.fit(windows[order], first[order], targets[order], counted[order], rate, min(1024, max(64, n // _STEPS)))
         parts = np.array_split(model.pack(), _PARTS)
         return pa.table({"part": pa.array(range(_PARTS), pa.int32()), "windows": pa.array([n] * _PARTS, pa.int64()),
                          "weights": pa.array([p.tobytes() for p in parts], pa.binary())})
@@ -114,18 +112,16 @@ def _mean(table: pa.Table) -> pa.Table:
 def train_model(docs: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
     """Weights of an attention model that learned from ``docs`` (``doc_id``, ``text``); null texts teach nothing.
 
-    The share of the text that is drawn covers documents of every length
-    evenly. The number of trainers and the text of each both grow with the
-    square root of what is drawn. Without any text the weights are random.
+    Every text is learned from: in one of the rounds, or in each if there is
+    little text. The number of trainers grows with the text, and what one of
+    them holds does not. Without any text the weights are random.
     """
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text").where(F.length("text") > 0)
+    docs, weights = docs.select("doc_id", "text").where(F.length("text") > 0), None
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share = min(1.0, max(TRAIN_SHARE, LEAST_BYTES / max(1, size)))
-    trainers = int(1 + (share * size / 2 ** 20) ** 0.5)
-    folder, weights = f"{new_run_dir(spark, 'language-model')}/stretches", None
-    _stretches(docs, share, trainers).write.parquet(folder)
-    for rate in RATES:
-        parts = (spark.read.parquet(folder).groupBy("trainer")
+    rounds = len(RATES) if size > TRAINER_BYTES else 1
+    stretches = _stretches(docs, rounds, -int(-size // (rounds * TRAINER_BYTES)) or 1)
+    for i, rate in enumerate(RATES):
+        parts = (stretches.where(F.col("round") == i % rounds).groupBy("trainer")
                  .applyInArrow(_trainer(ranks, weights, rate), "part int, windows long, weights binary")
                  .groupBy("part").applyInArrow(_mean, "part int, weights binary").collect())  # one model in all
         if parts:
