@@ -10,8 +10,8 @@ from triphase.operators.cleaning import clean_readings, derive_load_columns
 from triphase.operators.gate import measurement_faults, write_gated
 from triphase.plans import heartbeats, repair, reports, stored_gold
 from triphase.sources.bronze import FILE_ORDER
-from triphase.schemas import BRONZE_READING, SILVER_BUCKETS, SILVER_READING
-from triphase.sources.silver import compact_silver, ensure_silver_table, ensure_table, merge_new, partition_folders, read_silver
+from triphase.schemas import BRONZE_READING, KEY, SILVER_BUCKETS, SILVER_READING
+from triphase.sources.silver import compact_silver, ensure_silver_table, ensure_table, merge_new, partition_folders, read_silver, without_loaded
 from triphase.streaming.incremental import count_rejected, rejected_so_far
 
 NAN = float("nan")
@@ -136,6 +136,22 @@ def test_a_load_computes_its_batch_once(spark, scratch_dir):
     assert merge_new(spark, batch.limit(0), table) == {}
 
 
+def test_only_keys_are_shuffled_to_find_loaded_rows(spark, scratch_dir):
+    day = F.lit("2024-01-01").cast("date").alias("measured_date")
+    rows = spark.range(100_000).select(day, (F.col("id") % 50_000).alias("device_id"), F.floor(F.col("id") / 50_000).alias("measured_at"),
+                                       F.lit("x").alias("payload"))
+    rows.union(rows.limit(1).withColumn("device_id", F.lit(None))).repartition(2).write.parquet(f"{scratch_dir}/rows")
+    staged = spark.read.parquet(f"{scratch_dir}/rows")
+    loaded = rows.where("(device_id + measured_at) % 3 = 0").drop("payload")
+    new = without_loaded(staged, loaded)
+    assert new.columns == rows.columns
+    expected = staged.join(loaded, ["measured_date", *KEY], "left_anti").select(*rows.columns)
+    assert new.count() == expected.count() == 66_668 and new.exceptAll(expected).isEmpty()
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan.split("Join LeftSemi")[1].lstrip(", ").split("Relation")[0]
+    assert "LeftAnti" not in plan and "Project" in joined and "payload" not in joined
+
+
 def test_a_new_field_becomes_a_column(spark, scratch_dir):
     table = f"silver_{uuid.uuid4().hex[:8]}"
     old = [f for f in SILVER_READING.fields if f.name != "neutral_current"]
