@@ -92,3 +92,21 @@ def test_incremental_load_resumes_and_takes_old_events(spark, scratch_dir):
     assert got[1]["threephase_active_power"] == 1.0, "the first load wins"
     assert got[2]["measured_date"] == dt.date(2024, 1, 6)
     assert got[2]["_ingested_at"] == dt.datetime(2024, 1, 20, 0, 0)
+
+
+def test_a_counted_batch_parses_its_lines_once(spark, scratch_dir, monkeypatch):
+    from triphase.sources.bronze import land_bronze
+    from triphase.streaming import incremental
+    files = []
+
+    def count(batch, *rest, counted=incremental.count_rejected):
+        files.extend(batch.inputFiles())
+        counted(batch, *rest)
+
+    monkeypatch.setattr(incremental, "count_rejected", count)
+    lines = [(dt.datetime(2024, 1, 1, 10), '{"device_id": 1, "measured_at": "2024-01-01T09:00:00Z"}')] * 2
+    land_bronze(spark.createDataFrame(lines, "delivered_at timestamp, line string"), f"{scratch_dir}/bronze")
+    incremental.stream_bronze_to_silver(spark, f"{scratch_dir}/bronze", "silver_counted", f"{scratch_dir}/silver",
+                                        f"{scratch_dir}/checkpoint", counts=f"{scratch_dir}/counts").awaitTermination()
+    assert files and all(f.endswith(".parquet") for f in files)
+    assert [(r["rows"], r.duplicate, r.kept) for r in incremental.rejected_so_far(spark, f"{scratch_dir}/counts").collect()] == [(2, 1, 1)]
