@@ -166,3 +166,13 @@ def test_load_quarantines_what_it_drops(spark, scratch_dir):
     got = {r["reject_class"]: r["n"] for r in spark.read.parquet(q).groupBy("reject_class")
            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {"duplicate": 1, "null_time": 1, "bad_time": 1, "null_device": 1}
+
+
+def test_rows_can_be_encoded_after_they_are_dealt_to_files(spark, scratch_dir):
+    from triphase.sources.bronze import land_bronze, read_landed
+    from triphase.sources.encode import encode_json
+    rows = spark.range(100).select("id", F.timestamp_seconds(F.col("id") * 600).alias("delivered_at"))
+    land_bronze(encode_json(rows, ["delivered_at", "id"], ["id"]), f"{scratch_dir}/lines", order=["id"])
+    land_bronze(rows, f"{scratch_dir}/rows", order=["id"], encode=lambda dealt, keep: encode_json(dealt, keep, ["id"]))
+    landed = read_landed(spark, f"{scratch_dir}/rows")
+    assert landed.count() == 100 and landed.exceptAll(read_landed(spark, f"{scratch_dir}/lines")).isEmpty()
