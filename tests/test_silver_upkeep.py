@@ -9,9 +9,11 @@ from tests.helpers import raw_rows
 from triphase.operators.cleaning import clean_readings, derive_load_columns
 from triphase.operators.gate import measurement_faults, write_gated
 from triphase.plans import heartbeats, repair, reports, stored_gold
+from triphase.plans.load import merge_readings, staged_readings
 from triphase.sources.bronze import FILE_ORDER
 from triphase.schemas import BRONZE_READING, KEY, SILVER_BUCKETS, SILVER_READING
-from triphase.sources.silver import compact_silver, ensure_silver_table, ensure_table, merge_new, partition_folders, read_silver, without_loaded
+from triphase.sources.silver import (PLACE, compact_silver, ensure_silver_table, ensure_table, merge_new, partition_folders, read_silver,
+                                     rows_at, without_loaded)
 from triphase.streaming.incremental import count_rejected, rejected_so_far
 
 NAN = float("nan")
@@ -188,3 +190,21 @@ def test_compaction_keeps_every_reading(spark, scratch_dir):
     spark.sql(f"DROP TABLE {table}")
     ensure_silver_table(spark, table, f"{scratch_dir}/{table}")
     assert spark.table(table).count() == read_silver(spark, table).count() == len(before) + 1
+
+
+def test_loads_shuffle_no_whole_readings_to_drop_copies(spark, scratch_dir):
+    table = new_silver(spark, scratch_dir)
+    raw = raw_rows(spark, [reading(1, 1, voltage_a=1.0), reading(1, 1, voltage_a=2.0), reading(2, 1), reading(None, 1),
+                           {"device_id": 3, "measured_at": "NaT"}, reading(1, 2)])
+    with staged_readings(spark, raw, "2024-01-04T00:00:00Z") as (rows, places, dates):
+        assert dates == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 1} and places.columns == [*KEY, *PLACE, "measured_date"]
+        kept = rows_at(rows, places)
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        wanted = derive_load_columns(clean_readings(raw), "2024-01-04T00:00:00Z")
+        assert sorted(map(str, kept.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+    load(spark, table, [reading(2, 1, voltage_a=3.0)], "2024-01-03T00:00:00Z")
+    for _ in range(2):
+        assert merge_readings(spark, raw, table, "2024-01-04T00:00:00Z") == dates
+        assert {(r.device_id, r.measured_date.day, r.voltage_a) for r in spark.table(table).collect()} == {
+            (1, 1, 1.0), (2, 1, 3.0), (1, 2, 220.0)}
+        assert spark.table(table).count() == 3

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from triphase.functions.clock import instant
 from triphase.functions.timeparse import hour_start
-from triphase.operators.cleaning import (DELIVERY_ORDER, PAYLOAD_FIELDS, clean_readings, derive_load_columns,
-                                         valid_readings, with_clean)
+from triphase.operators.cleaning import DELIVERY_ORDER, valid_readings, with_clean
+from triphase.plans.load import merge_readings
 from triphase.schemas import KEY
-from triphase.sources.silver import merge_new
 
 
 def repair_gaps(spark: SparkSession, raw: DataFrame, table: str, as_of) -> DataFrame:
@@ -25,8 +24,7 @@ def repair_gaps(spark: SparkSession, raw: DataFrame, table: str, as_of) -> DataF
     ``as_of`` must differ from the time of every earlier load: the stamp is
     what tells repaired readings from the others, now and later.
     """
-    batch = derive_load_columns(clean_readings(raw, PAYLOAD_FIELDS), as_of)
-    dates = merge_new(spark, batch, table)
+    dates = merge_readings(spark, raw, table, as_of)
     return repaired_hours(raw, spark.table(table).where(F.col("measured_date").isin(list(dates))), as_of)
 
 
