@@ -10,6 +10,7 @@ from triphase.operators.cleaning import clean_readings, derive_load_columns
 from triphase.operators.gate import measurement_faults, write_gated
 from triphase.plans import heartbeats, repair, reports, stored_gold
 from triphase.plans.load import merge_readings, staged_readings
+from triphase.sources import silver
 from triphase.sources.bronze import FILE_ORDER
 from triphase.schemas import BRONZE_READING, KEY, SILVER_BUCKETS, SILVER_READING
 from triphase.sources.silver import (PLACE, compact_silver, ensure_silver_table, ensure_table, merge_new, partition_folders, read_silver,
@@ -192,6 +193,23 @@ def test_compaction_keeps_every_reading(spark, scratch_dir):
     assert spark.table(table).count() == read_silver(spark, table).count() == len(before) + 1
 
 
+def test_compaction_shuffles_only_buckets_that_need_several_files(spark, scratch_dir):
+    table, days = new_silver(spark, scratch_dir), [dt.date(2024, 1, d) for d in (1, 2)]
+    for n in range(3):
+        load(spark, table, [reading(device, d, n) for device in range(12) for d in (1, 2)], f"2024-01-0{n + 3}T00:00:00Z")
+    with silver._settings(spark, silver._BY_BUCKET):
+        for files in ({days[0]: 1, days[1]: 1}, {days[0]: 1, days[1]: 3}):
+            rows = silver._task_per_file(spark, table, files, SILVER_BUCKETS)
+            assert ("Exchange" in rows._jdf.queryExecution().executedPlan().toString()) == (files[days[1]] > 1)
+            assert rows.rdd.getNumPartitions() == SILVER_BUCKETS * sum(files.values())
+            held = rows.select("measured_date", F.expr(f"pmod(hash(device_id), {SILVER_BUCKETS})"), F.spark_partition_id()).distinct().collect()
+            assert rows.count() == 72
+            if files[days[1]] == 1:
+                assert len(held) == len({r[:2] for r in held}) == len({r[2] for r in held}), "one task has one bucket of one date"
+    assert {(old > new, day in days) for day, old, new in silver.compact_silver(spark, table)} == {(True, True)}
+    assert spark.table(table).select("device_id", "measured_at").distinct().count() == spark.table(table).count() == 72
+
+
 def test_loads_shuffle_no_whole_readings_to_drop_copies(spark, scratch_dir):
     table = new_silver(spark, scratch_dir)
     raw = raw_rows(spark, [reading(1, 1, voltage_a=1.0), reading(1, 1, voltage_a=2.0), reading(2, 1), reading(None, 1),
