@@ -98,6 +98,17 @@ def test_gradients_follow_the_loss():
         assert gradients[name][at] == pytest.approx((around[0] - around[1]) / 2e-5, rel=1e-3), name
 
 
+@pytest.mark.parametrize("heads", [1, 2])
+def test_rows_are_added_up_by_piece_in_small_parts(heads, monkeypatch):
+    monkeypatch.setattr(attention, "_ADDED", 20)
+    model, rng = attention.AttentionModel(4, 4), np.random.default_rng(2)
+    pieces, rows = rng.integers(0, 12, (9, 6)), rng.normal(size=(9, heads, 6, 5))
+    pieces[:, 0] = 3  # fills more than one part
+    want = np.zeros((16, heads, 5))
+    np.add.at(want, pieces, rows.transpose(0, 2, 1, 3))
+    assert model._summed(pieces, rows) == pytest.approx(want.reshape(16, -1))
+
+
 def test_no_piece_sees_a_later_one_or_another_text():
     model, (inputs, first, targets, _, starts) = _model_and_blocks()
     before = model.score(inputs, first, targets)

@@ -19,6 +19,7 @@ HEADS, KEY_SIZE, VALUE_SIZE = 2, 8, 32
 _WIDTH = HEADS * VALUE_SIZE
 _BOUND = 40  # of logits: far beyond what training reaches, and safe to take exponentials of
 _CHUNK = 1024  # windows computed at once, so that they stay in the cache
+_ADDED = 1 << 15  # numbers added up at once, for the same reason
 
 
 class AttentionModel:
@@ -104,7 +105,7 @@ class AttentionModel:
         """Mean loss over the ``counted`` targets of windows of two blocks, and its gradient for each weight."""
         w, own, pieces = self.weights, targets.ravel(), windows[:, BLOCK:]
         weight, rows = (counted.ravel() / max(1, counted.sum())).astype(np.float32), np.arange(len(own))
-        query, key, value = self._heads(w["query"][pieces]), self._heads(w["key"][windows]), self._heads(w["value"][windows])
+        query, key, value = (self._heads(w[k].take(x, 0)) for k, x in (("query", pieces), ("key", windows), ("value", windows)))
         share, total, hidden = self._attend(pieces, query, key, value, first)
         share /= total
 
@@ -122,28 +123,36 @@ class AttentionModel:
              "piece_bias": np.zeros_like(w["piece_bias"])}
         back = off @ w["to_class"].T
         for c, at in self._by_class(own):
-            more, off = error(hidden[at] @ w["to_piece"][c] + w["piece_bias"][c], own[at] % self.per_class, weight[at])
-            g["to_piece"][c], g["piece_bias"][c] = hidden[at].T @ off, off.sum(0)
+            some = hidden.take(at, 0)
+            more, off = error(some @ w["to_piece"][c] + w["piece_bias"][c], own[at] % self.per_class, weight[at])
+            g["to_piece"][c], g["piece_bias"][c] = some.T @ off, off.sum(0)
             back[at] += off @ w["to_piece"][c].T
             loss += more
         back *= hidden > 0
-        g["direct"] = self._summed(pieces, back)
+        g["direct"] = self._summed(pieces, back[None, None])
         back = self._heads(back.reshape(*pieces.shape, _WIDTH))
-        g["value"] = self._summed(windows, (share.transpose(0, 1, 3, 2) @ back).transpose(0, 2, 1, 3))
+        g["value"] = self._summed(windows, share.transpose(0, 1, 3, 2) @ back)
         off = back @ value.transpose(0, 1, 3, 2)
-        off = share * (off - (share * off).sum(-1, keepdims=True))
+        off -= (share * off).sum(-1, keepdims=True)
+        off *= share
         g["distance"] = off.sum(0)
-        g["query"] = self._summed(pieces, (off @ key).transpose(0, 2, 1, 3))
-        g["key"] = self._summed(windows, (off.transpose(0, 1, 3, 2) @ query).transpose(0, 2, 1, 3))
+        g["query"] = self._summed(pieces, off @ key)
+        g["key"] = self._summed(windows, off.transpose(0, 1, 3, 2) @ query)
         return loss, g
 
     def _summed(self, pieces: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Rows added up by their piece."""
-        rows, order = rows.reshape(pieces.size, -1), np.argsort(pieces.ravel(), kind="stable")
+        """Rows, by window, head and place in it, added up by their piece."""
+        heads, places, size = rows.shape[1:]
+        order = np.argsort(pieces.ravel(), kind="stable")
         found, start = np.unique(pieces.ravel()[order], return_index=True)
-        out = np.zeros((self.end + 1, rows.shape[1]), rows.dtype)
-        out[found] = np.add.reduceat(rows[order], start)
-        return out
+        rows, out = rows.reshape(-1, size), np.zeros((self.end + 1, heads, size), rows.dtype)
+        order, ends = order + order // places * places * (heads - 1), np.r_[start, len(order)]
+        cuts = np.unique(np.r_[np.searchsorted(start, np.arange(0, len(order), _ADDED // size)), len(start)])
+        for a, b in zip(cuts, cuts[1:]):
+            for h in range(heads):
+                some = rows.take(order[ends[a]:ends[b]] + h * places, 0)
+                out[found[a:b], h] = np.add.reduceat(some, start[a:b] - start[a])
+        return out.reshape(self.end + 1, -1)
 
     def fit(self, windows: np.ndarray, first: np.ndarray, targets: np.ndarray, counted: np.ndarray,
             rate: float, batch: int = 64) -> None:
